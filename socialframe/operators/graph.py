@@ -7,11 +7,15 @@ their lineage with reliable checkpoints in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialframe.session import checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def endpoints(friendships: DataFrame) -> DataFrame:
     """Both endpoint ids of every edge (``UNION ALL`` of the two columns), from one scan."""
@@ -83,3 +87,104 @@ def triangles(pairs: DataFrame) -> DataFrame:
     wedges = e1.join(e2, "x").where(F.struct("dy", "y") < F.struct("dz", "z"))
     closing = out.select(F.col("src").alias("y"), F.col("dst").alias("z"))
     return wedges.join(closing, ["y", "z"], "left_semi").select("x", "y", "z")
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """True when two distinct edge sets are equal (one full-outer-join pass)."""
+    j = a.select("x", "y", F.lit(1).alias("_a")).join(b.select("x", "y", F.lit(1).alias("_b")),
+                                                      ["x", "y"], "full")
+    return j.where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+
+
+def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(node, component)`` for every node of ``pairs`` (``u < v``), labelled by the smallest id.
+
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", SoCC 2014) turn every component
+    into a star around its smallest id in O(log^2 n) rounds. Each round is a
+    few aggregations and joins; the edge set is checkpointed after each
+    round, and the loop stops when a round changes nothing.
+    """
+    edges = checkpointed(pairs.select(F.col("v").alias("x"), F.col("u").alias("y")).distinct())
+    rounds = 0
+    for _ in range(max_rounds):
+        # Large star: connect every larger neighbour of x to the smallest id in x's neighbourhood.
+        both = edges.select(F.col("x").alias("s"), F.col("y").alias("d")).unionByName(
+            edges.select(F.col("y").alias("s"), F.col("x").alias("d")))
+        low = both.groupBy("s").agg(F.least(F.min("d"), F.col("s")).alias("m"))
+        large = (both.where(F.col("d") > F.col("s")).join(low, "s")
+                 .select(F.col("d").alias("x"), F.col("m").alias("y")).distinct())
+        # Small star: connect x and its smaller neighbours to the smallest of them.
+        low2 = large.groupBy("x").agg(F.min("y").alias("m"))
+        small = (large.join(low2, "x").select(F.col("y").alias("x"), F.col("m").alias("y"))
+                 .unionByName(low2.select("x", F.col("m").alias("y")))
+                 .where(F.col("x") != F.col("y")).distinct())
+        small = checkpointed(small)
+        rounds += 1
+        if _same_edges(small, edges):
+            edges = small
+            break
+        edges = small
+    log.info("connected components converged after %d rounds", rounds)
+    labels = edges.groupBy(F.col("x").alias("node")).agg(F.min("y").alias("component"))
+    every = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
+    return (every.join(labels, "node", "left")
+            .select("node", F.coalesce(F.least("component", "node"), F.col("node")).alias("component")))
+
+
+def bfs_hops(adj: DataFrame, source: int, max_hops: int | None = None) -> DataFrame:
+    """``(node, hops)`` for every node reachable from ``source`` over ``adj`` (``src, dst``).
+
+    One round per hop: the frontier is joined to the adjacency, made
+    distinct and stripped of visited nodes by an anti join; the visited set
+    is checkpointed each round. The source itself is returned with 0 even
+    when it has no edges.
+    """
+    spark = adj.sparkSession
+    visited = checkpointed(spark.range(1).select(F.lit(source).cast("bigint").alias("node"),
+                                                 F.lit(0).alias("hops")))
+    frontier = visited.select("node")
+    hop = 0
+    while max_hops is None or hop < max_hops:
+        hop += 1
+        nxt = (frontier.join(adj.select(F.col("src").alias("node"), "dst"), "node")
+               .select(F.col("dst").alias("node")).distinct()
+               .join(visited.select("node"), "node", "left_anti"))
+        nxt = checkpointed(nxt)
+        if nxt.isEmpty():
+            break
+        visited = checkpointed(visited.unionByName(nxt.select("node", F.lit(hop).alias("hops"))))
+        frontier = nxt
+    return visited
+
+
+def k_core(adj: DataFrame, k: int) -> DataFrame:
+    """``(node, core_degree)`` of the k-core: nodes below ``k`` are peeled off round by round."""
+    edges = checkpointed(adj)
+    while True:
+        deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core_degree"))
+        low = deg.where(F.col("core_degree") < k).select("node")
+        if low.isEmpty():
+            return deg
+        edges = checkpointed(
+            edges.join(low.select(F.col("node").alias("src")), "src", "left_anti")
+            .join(low.select(F.col("node").alias("dst")), "dst", "left_anti")
+            .select("src", "dst"))
+
+
+def label_propagation(adj: DataFrame, node_ids: DataFrame, rounds: int = 5) -> DataFrame:
+    """``(node, label)`` after synchronous rounds of majority-label propagation.
+
+    Every node takes the label most frequent among its friends' previous
+    labels, ties to the smallest label; a node without friends keeps its own.
+    Label counts are partially aggregated per (node, label) before shuffling.
+    """
+    labels = checkpointed(node_ids.select(F.col("node"), F.col("node").alias("label")))
+    for _ in range(rounds):
+        seen = (adj.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
+                .groupBy(F.col("src").alias("node"), "label").agg(F.count(F.lit(1)).alias("n")))
+        best = seen.groupBy("node").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "label")).alias("b"))
+        labels = checkpointed(
+            labels.join(best, "node", "left")
+            .select("node", F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
+    return labels

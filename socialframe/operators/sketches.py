@@ -1,0 +1,67 @@
+"""Bounded-memory summaries: heavy hitters by mergeable Misra-Gries counters.
+
+Each task keeps at most ``capacity`` counters however many distinct keys it
+sees (Misra and Gries, 1982); per-task summaries merge by adding counters
+and subtracting the (capacity+1)-th largest (Agarwal et al., "Mergeable
+Summaries", PODS 2012). Every estimate is then below the true count by at
+most N / (capacity + 1).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def misra_gries(df: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Per-task Misra-Gries summaries of ``key``: ``(key, n, rows)``, plus one
+    row with a null key whose ``rows`` is the number of rows the task read.
+
+    The task function is self-contained (nested, pickled by value), so
+    executors need nothing but pandas.
+    """
+    out_schema = f"{key} bigint, n bigint, rows bigint"
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        def shrink(counts):
+            # Keep the `capacity` largest counters, each lowered by the next largest.
+            if len(counts) <= capacity:
+                return counts
+            ordered = counts.sort_values(ascending=False, kind="stable")
+            kept = ordered.iloc[:capacity] - ordered.iloc[capacity]
+            return kept[kept > 0]
+
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            batch_counts = batch[key].dropna().astype("int64").value_counts()
+            counters = shrink(counters.add(batch_counts, fill_value=0).astype("int64"))
+        part = pd.DataFrame({key: counters.index.astype("int64"), "n": counters.values.astype("int64"),
+                             "rows": 0})
+        tail = pd.DataFrame({key: pd.array([None], dtype="Int64"), "n": [0], "rows": [rows]})
+        yield pd.concat([part.astype({key: "Int64"}), tail], ignore_index=True)
+
+    return df.select(key).mapInPandas(summarize, out_schema)
+
+
+def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Keys with at least ``phi`` of all rows, none with under ``phi - eps``, and
+    estimated counts within ``eps * N`` below the truth.
+
+    Per-task summaries hold ``ceil(1/eps)`` counters; they are merged by one
+    aggregation (keys are spread over tasks) and a single bounded top-k.
+    """
+    capacity = int(-(-1 // eps))
+    summaries = misra_gries(df, key, capacity)
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("n"))
+    cut_row = merged.orderBy(F.col("n").desc()).offset(capacity).limit(1).first()
+    cut = cut_row["n"] if cut_row else 0
+    return (merged.select(key, (F.col("n") - F.lit(cut)).alias("visits_est"))
+            .where(F.col("visits_est") >= F.lit((phi - eps) * total)))

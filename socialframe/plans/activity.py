@@ -336,3 +336,99 @@ def sampled_accesses(accesses: DataFrame, fraction: float = 0.01, seed: int = 42
     return (accesses.select("*", h.alias("_u"))
             .where(u < F.lit(float(fraction)))
             .select("access_id", "by_who", "what_page", "access_type", "access_time"))
+
+
+def page_rank_visits(accesses: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of every visitor and page over the visit graph weighted by visit counts."""
+    from socialframe.operators.ranking import pagerank
+
+    edges = (accesses.where(F.col("by_who").isNotNull())
+             .groupBy(F.col("by_who").alias("u"), F.col("what_page").alias("v"))
+             .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    return pagerank(edges, damping).select(F.col("node").alias("person_id"), "rank")
+
+
+def approx_distinct_visitors_per_page(accesses: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null visitors per page, from HyperLogLog sketches.
+
+    Uses the DataSketches HLL aggregate (``hll_sketch_agg``): a page's sketch
+    starts as a short list of hashed visitors, exact in practice for small
+    pages, and only grows into a fixed ``2^lg_k``-register sketch (relative
+    standard error about 1.04 / sqrt(2^lg_k), 0.8% at 14) for pages with very
+    many visitors. Sketches are built per task and merged, so no page's
+    visitor set is ever materialized.
+    """
+    return accesses.groupBy("what_page").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("by_who", lg_k)).cast("double").alias("visitors_est"))
+
+
+def approx_distinct_visitors_total(accesses: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct non-null visitors in the whole log (relative standard error 0.4% at 16)."""
+    return accesses.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("by_who", lg_k)).cast("double").alias("visitors_est"))
+
+
+def approx_visits_quantiles(accesses: DataFrame, quantiles=(0.5, 0.9, 0.99),
+                            accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of visits per visitor (rank error about 1/accuracy), one row per quantile."""
+    per_visitor = accesses.where(F.col("by_who").isNotNull()).groupBy("by_who") \
+        .agg(F.count(F.lit(1)).alias("visits"))
+    values = per_visitor.agg(F.percentile_approx("visits", list(quantiles), accuracy).alias("v"))
+    return values.select(F.posexplode("v").alias("i", "visits")).select(
+        F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("i") + 1).alias("quantile"),
+        F.col("visits").cast("bigint"))
+
+
+def approx_heavy_pages(accesses: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Pages with at least ``phi`` of all visits, found with bounded memory per task."""
+    from socialframe.operators.sketches import heavy_hitters
+
+    return heavy_hitters(accesses, "what_page", phi, eps)
+
+
+def visit_sessions(accesses: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each visitor's visits split where more than ``gap_minutes`` pass without a visit.
+
+    Skew-safe two-level sessionization: rows are first sessionized inside
+    (visitor, clock hour) partitions, so one very active visitor is spread
+    over many tasks; the per-hour sessions, far fewer than rows, are then
+    stitched per visitor (a session continues into the next piece when that
+    piece starts no more than the gap after the previous one ends); finally
+    rows are mapped to their stitched session and counted. Equal times,
+    repeats included, always share a session.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    rows = (accesses.where(F.col("by_who").isNotNull() & F.col("access_time").isNotNull())
+            .select("by_who", "what_page", "access_time",
+                    F.date_trunc("hour", "access_time").alias("_bucket")))
+    w = Window.partitionBy("by_who", "_bucket").orderBy("access_time")
+    prev = F.lag("access_time").over(w)
+    local = rows.withColumn("_new", F.when(prev.isNull() | (F.col("access_time") > prev + gap), 1).otherwise(0)) \
+        .withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = local.groupBy("by_who", "_bucket", "_local").agg(
+        F.min("access_time").alias("_start"), F.max("access_time").alias("_end"))
+    ws = Window.partitionBy("by_who").orderBy("_start", "_bucket", "_local")
+    prev_end = F.max("_end").over(ws.rowsBetween(Window.unboundedPreceding, -1))
+    stitched = pieces.withColumn("_cut", F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap), 1)
+                                 .otherwise(0)) \
+        .withColumn("_sid", F.sum("_cut").over(ws.rowsBetween(Window.unboundedPreceding, 0))) \
+        .select("by_who", "_bucket", "_local", "_sid")
+    return (local.join(stitched, ["by_who", "_bucket", "_local"])
+            .groupBy("by_who", "_sid")
+            .agg(F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end"),
+                 F.count(F.lit(1)).alias("n_visits"), F.count_distinct("what_page").alias("n_pages"))
+            .drop("_sid"))
+
+
+VISIT_SESSIONS_SQL = """
+WITH r AS (
+  SELECT by_who, what_page, access_time,
+         CASE WHEN lag(access_time) OVER (PARTITION BY by_who ORDER BY access_time) IS NULL
+                OR access_time > lag(access_time) OVER (PARTITION BY by_who ORDER BY access_time)
+                                 + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+  FROM accesses WHERE by_who IS NOT NULL AND access_time IS NOT NULL),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY by_who ORDER BY access_time
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM r)
+SELECT by_who, min(access_time) AS session_start, max(access_time) AS session_end,
+       count(*)::BIGINT AS n_visits, count(DISTINCT what_page)::BIGINT AS n_pages
+FROM s GROUP BY by_who, sid"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.plans import activity, friends, ingest, members, quality, reports
+from socialframe.plans import activity, friends, ingest, members, network, quality, reports
 from socialframe.sources.tables import load
 
 # Instant used by the recency analyses when none is given: the end of the
@@ -239,3 +239,49 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.strip_header_lines(load(spark, data_dir).landing_lines)
+
+
+# Member whose degrees of separation are reported by default: id 1, one of
+# the well-known members.
+DEFAULT_HOPS_SOURCE = 1
+DEFAULT_CORE_K = 3
+
+
+def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.friend_components(load(spark, data_dir).friendships)
+
+
+def friend_hops_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.friend_hops_from(load(spark, data_dir).friendships, DEFAULT_HOPS_SOURCE)
+
+
+def friend_k_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.friend_k_core(load(spark, data_dir).friendships, DEFAULT_CORE_K)
+
+
+def friend_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.friend_label_propagation(load(spark, data_dir).friendships, rounds=5)
+
+
+def page_rank_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.page_rank_visits(load(spark, data_dir).accesses)
+
+
+def approx_distinct_visitors_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_distinct_visitors_per_page(load(spark, data_dir).accesses)
+
+
+def approx_distinct_visitors_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_distinct_visitors_total(load(spark, data_dir).accesses)
+
+
+def approx_visits_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_visits_quantiles(load(spark, data_dir).accesses)
+
+
+def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_heavy_pages(load(spark, data_dir).accesses, phi=0.01, eps=0.001)
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.visit_sessions(load(spark, data_dir).accesses, gap_minutes=30)
