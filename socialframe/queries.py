@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.plans import activity, friends, ingest, members, network, quality, reports
+from socialframe.plans import activity, friends, generate, ingest, members, network, quality, reports
 from socialframe.sources.tables import load
 
 # Instant used by the recency analyses when none is given: the end of the
@@ -285,3 +285,41 @@ def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.visit_sessions(load(spark, data_dir).accesses, gap_minutes=30)
+
+
+def _distinct_members(spark: SparkSession, data_dir: str) -> int:
+    return load(spark, data_dir).people.select("person_id").distinct().count()
+
+
+def generate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic profiles as the data set has members (seed 42)."""
+    t = load(spark, data_dir)
+    return generate.generate_people(t.countries, t.hobbies, _distinct_members(spark, data_dir), seed=42)
+
+
+def generate_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many simple edges among the data set's members as it has friendship rows (seed 42)."""
+    t = load(spark, data_dir)
+    return generate.generate_friendships(t.people, t.friendships.count(), seed=42)
+
+
+def generate_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic accesses among the data set's members as it has access rows (seed 42)."""
+    t = load(spark, data_dir)
+    return generate.generate_accesses(t.people, t.accesses.count(), seed=42)
+
+
+def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full synthetic data set the size of the given one, written under the checkpoint folder."""
+    from socialframe.session import scratch_path
+
+    t = load(spark, data_dir)
+    sizes = {"people": _distinct_members(spark, data_dir), "friendships": t.friendships.count(),
+             "accesses": t.accesses.count()}
+    return generate.generate_dataset(spark, t.countries, t.hobbies, sizes, seed=42,
+                                     out_dir=scratch_path(spark, "dataset"))
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return generate.export_tables_csv(t.people, t.friendships, t.accesses, header=False)
