@@ -85,3 +85,44 @@ VISIT_REPORT_LINES_SQL = f"""WITH s AS ({activity.VISIT_SUMMARY_SQL})
 SELECT row_number() OVER (ORDER BY person_id::VARCHAR)::BIGINT AS line_no,
        coalesce(name, '') || chr(9) || 'Unique Pages: ' || n_distinct::VARCHAR ||
        ' Total Visits: ' || total_visits::VARCHAR AS line FROM s"""
+
+
+def lines_by_text_key(df: DataFrame, key: str, line) -> DataFrame:
+    """``(line_no, line)`` with lines ordered by ``key`` compared as text (ties by the line)."""
+    staged = df.select(F.col(key).cast("string").alias("_key"), line.alias("line"))
+    return _numbered(staged, F.col("_key"), F.col("line"))
+
+
+def nationality_report_lines(people: DataFrame, nationality: str) -> DataFrame:
+    """``<name>,<hobby>\\t1`` per matching row, ordered by name and hobby."""
+    rows = members.people_by_nationality(people, nationality)
+    lines = rows.select(F.coalesce("name", F.lit("")).alias("_n"), F.coalesce("hobby", F.lit("")).alias("_h"))
+    lines = lines.select("_n", "_h", F.concat("_n", F.lit(","), "_h", F.lit("\t1")).alias("line"))
+    return _numbered(lines, F.col("_n"), F.col("_h"))
+
+
+def id_name_lines(df: DataFrame) -> DataFrame:
+    """``<id>\\t<name>`` per row, ordered by id as text."""
+    return lines_by_text_key(df, "person_id", F.concat(
+        F.col("person_id").cast("string"), F.lit("\t"), text_or_empty("name")))
+
+
+def id_degree_lines(df: DataFrame) -> DataFrame:
+    """``<id>\\t<degree>`` per row, ordered by id as text."""
+    return lines_by_text_key(df, "person_id", F.concat(
+        F.col("person_id").cast("string"), F.lit("\t"), F.col("degree").cast("string")))
+
+
+def visited_pages_lines(df: DataFrame) -> DataFrame:
+    """``<id>\\tUnique Pages: [p, ...] Total Visits: <n>`` per id, ordered by id as text."""
+    return lines_by_text_key(df, "person_id", F.concat(
+        F.col("person_id").cast("string"), F.lit("\tUnique Pages: ["),
+        F.array_join(F.col("pages").cast("array<string>"), ", "), F.lit("] Total Visits: "),
+        F.col("total_visits").cast("string")))
+
+
+def summary_lines(df: DataFrame) -> DataFrame:
+    """``<name>\\tUnique Pages: <d> Total Visits: <n>`` per member, ordered by id as text."""
+    return lines_by_text_key(df, "person_id", F.concat(
+        text_or_empty("name"), F.lit("\tUnique Pages: "), F.col("n_distinct").cast("string"),
+        F.lit(" Total Visits: "), F.col("total_visits").cast("string")))
