@@ -323,3 +323,59 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return generate.export_tables_csv(t.people, t.friendships, t.accesses, header=False)
+
+
+# Streaming views: each runs its stream over the access table until all of
+# it has arrived (a micro-batch job with an ``availableNow`` trigger), with
+# tables and checkpoints in a fresh folder under the checkpoint folder, and
+# returns the view as it then stands.
+
+def _run_stream(spark: SparkSession, data_dir: str, name: str):
+    from socialframe.session import scratch_path
+    from socialframe.streaming import access_stream as S
+
+    base = scratch_path(spark, name)
+    return S, S.access_stream(spark, data_dir, glob="accesses.parquet"), base
+
+
+def stream_page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "page-counts")
+    S.run_page_visit_counts(stream, f"{base}/table", f"{base}/checkpoint")
+    return S.read_page_visit_counts(spark, f"{base}/table")
+
+
+def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "top-pages")
+    S.run_top_pages(stream, f"{base}/counts", f"{base}/top", f"{base}/checkpoint", k=10)
+    return S.read_top_pages(spark, f"{base}/top")
+
+
+def stream_hourly_page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "hourly")
+    S.run_hourly_page_visits(stream, f"{base}/table", f"{base}/checkpoint")
+    return S.read_hourly_page_visits(spark, f"{base}/table")
+
+
+def stream_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "last-seen")
+    S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint")
+    return S.read_last_seen(spark, f"{base}/table")
+
+
+def stream_dedupe_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "dedupe")
+    S.run_dedupe(stream, f"{base}/table", f"{base}/checkpoint")
+    return S.read_dedupe(spark, f"{base}/table")
+
+
+def stream_daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "daily-active")
+    S.run_daily_active_visitors(stream, f"{base}/table", f"{base}/checkpoint")
+    return S.read_daily_active_visitors(spark, f"{base}/table")
+
+
+def stream_inactive_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    S, stream, base = _run_stream(spark, data_dir, "inactive")
+    S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint")
+    return S.inactive_from_last_seen(load(spark, data_dir).people, S.read_last_seen(spark, f"{base}/table"),
+                                     DEFAULT_AS_OF, days=90)
