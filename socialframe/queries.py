@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.plans import activity, friends, generate, ingest, members, network, quality, reports
+from socialframe.plans import activity, friends, generate, ingest, members, models, network, quality, reports
 from socialframe.sources.tables import load
 
 # Instant used by the recency analyses when none is given: the end of the
@@ -379,3 +379,15 @@ def stream_inactive_people(spark: SparkSession, data_dir: str) -> DataFrame:
     S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint")
     return S.inactive_from_last_seen(load(spark, data_dir).people, S.read_last_seen(spark, f"{base}/table"),
                                      DEFAULT_AS_OF, days=90)
+
+
+def inactivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores with the cutoff 60 days before the end of the log's span."""
+    t = load(spark, data_dir)
+    return models.inactivity_model(t.people, t.friendships, t.accesses, cutoff="2025-05-02 00:00:00",
+                                   horizon_days=60)
+
+
+def friend_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return models.friend_link_model(t.friendships, t.accesses)
