@@ -432,3 +432,40 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY by_who ORDER BY access_time
 SELECT by_who, min(access_time) AS session_start, max(access_time) AS session_end,
        count(*)::BIGINT AS n_visits, count(DISTINCT what_page)::BIGINT AS n_pages
 FROM s GROUP BY by_who, sid"""
+
+
+def future_accesses(accesses: DataFrame, as_of) -> DataFrame:
+    """Per visitor (null visitor as its own row), accesses dated after ``as_of`` and the latest such time."""
+    from socialframe.functions.time import ts_literal
+
+    return (accesses.where(F.col("access_time") > ts_literal(as_of))
+            .groupBy("by_who").agg(F.count(F.lit(1)).alias("n_future"),
+                                   F.max("access_time").alias("latest_time")))
+
+
+FUTURE_ACCESSES_SQL = f"""
+SELECT by_who, count(*)::BIGINT AS n_future, max(access_time) AS latest_time
+FROM accesses WHERE access_time > TIMESTAMP '{DEFAULT_AS_OF}' GROUP BY by_who"""
+
+
+def reciprocal_visits(accesses: DataFrame) -> DataFrame:
+    """Member pairs (smaller id first) who each visited the other's page, with visits each way.
+
+    Visits are reduced to (visitor, page, n) first and joined with the
+    reversed pairs on the pair itself, which has no hot key.
+    """
+    pairs = (accesses.where(F.col("by_who").isNotNull() & (F.col("by_who") != F.col("what_page")))
+             .groupBy(F.col("by_who").alias("u"), F.col("what_page").alias("v"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    forward = pairs.where(F.col("u") < F.col("v")).select(
+        F.col("u").alias("person_a"), F.col("v").alias("person_b"), F.col("n").alias("visits_ab"))
+    backward = pairs.where(F.col("u") > F.col("v")).select(
+        F.col("v").alias("person_a"), F.col("u").alias("person_b"), F.col("n").alias("visits_ba"))
+    return forward.join(backward, ["person_a", "person_b"])
+
+
+RECIPROCAL_VISITS_SQL = """
+WITH p AS (SELECT by_who AS u, what_page AS v, count(*)::BIGINT AS n FROM accesses
+           WHERE by_who IS NOT NULL AND by_who <> what_page GROUP BY 1, 2)
+SELECT f.u AS person_a, f.v AS person_b, f.n AS visits_ab, b.n AS visits_ba
+FROM p f JOIN p b ON b.u = f.v AND b.v = f.u WHERE f.u < f.v"""

@@ -72,3 +72,19 @@ FROM (SELECT person_id, name, nationality, country_code, hobby, count(*) AS copi
       FROM people GROUP BY ALL) v
 GROUP BY person_id HAVING count(*) > 1
 """
+
+
+def hobby_category_counts(people: DataFrame, hobbies: DataFrame) -> DataFrame:
+    """Members per hobby category; hobbies are matched to the vocabulary ignoring
+    case and surrounding spaces, and unmatched or missing hobbies count under a
+    null category. The vocabulary is a fixed 240-row table, so it is broadcast."""
+    vocab = hobbies.select(F.lower(F.trim("hobby")).alias("_h"), "category").dropDuplicates(["_h"])
+    return (profiles(people).select(F.lower(F.trim("hobby")).alias("_h"))
+            .join(F.broadcast(vocab), "_h", "left")
+            .groupBy("category").agg(F.count(F.lit(1)).alias("n_people")))
+
+
+HOBBY_CATEGORY_COUNTS_SQL = f"""WITH {PROFILES_CTE},
+v AS (SELECT DISTINCT ON (lower(trim(hobby, ' '))) lower(trim(hobby, ' ')) AS h, category FROM hobbies)
+SELECT v.category, count(*)::BIGINT AS n_people
+FROM profiles p LEFT JOIN v ON v.h = lower(trim(p.hobby, ' ')) GROUP BY v.category"""

@@ -72,3 +72,38 @@ SELECT access_id, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions
 FROM (SELECT access_id, by_who, what_page, access_type, access_time, count(*) AS copies
       FROM accesses GROUP BY ALL) v
 GROUP BY access_id HAVING sum(copies) > 1"""
+
+
+def nationality_code_mismatches(people: DataFrame, countries: DataFrame) -> DataFrame:
+    """Profiles whose nationality differs from the countries table's word for their code.
+
+    ``kind`` is ``spelling`` when they match once case and surrounding or
+    repeated spaces are ignored, else ``different``. Profiles with a null
+    code or nationality, or a code missing from ``countries``, are left out.
+    The countries table has one row per code (50 rows), so it is broadcast.
+    """
+    from socialframe.operators.profiles import profiles
+
+    def canon(c):
+        return F.lower(F.trim(F.regexp_replace(c, " +", " ")))
+
+    words = countries.select("country_code", F.col("nationality").alias("expected_nationality"))
+    return (profiles(people).where(F.col("country_code").isNotNull() & F.col("nationality").isNotNull())
+            .join(F.broadcast(words), "country_code")
+            .where(F.col("nationality") != F.col("expected_nationality"))
+            .select("person_id", "country_code", "nationality", "expected_nationality",
+                    F.when(canon(F.col("nationality")) == canon(F.col("expected_nationality")), F.lit("spelling"))
+                    .otherwise(F.lit("different")).alias("kind")))
+
+
+NATIONALITY_CODE_MISMATCHES_SQL = """
+WITH profiles AS (
+  SELECT DISTINCT ON (person_id) person_id, name, nationality, country_code, hobby FROM people
+  ORDER BY person_id, name DESC NULLS LAST, nationality DESC NULLS LAST, country_code DESC NULLS LAST,
+           hobby DESC NULLS LAST)
+SELECT p.person_id, p.country_code, p.nationality, c.nationality AS expected_nationality,
+       CASE WHEN lower(trim(regexp_replace(p.nationality, ' +', ' ', 'g'), ' '))
+                 = lower(trim(regexp_replace(c.nationality, ' +', ' ', 'g'), ' '))
+            THEN 'spelling' ELSE 'different' END AS kind
+FROM profiles p JOIN countries c ON c.country_code = p.country_code
+WHERE p.nationality <> c.nationality"""

@@ -391,3 +391,21 @@ def inactivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return models.friend_link_model(t.friendships, t.accesses)
+
+
+def nationality_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return quality.nationality_code_mismatches(t.people, t.countries)
+
+
+def hobby_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return members.hobby_category_counts(t.people, t.hobbies)
+
+
+def future_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.future_accesses(load(spark, data_dir).accesses, DEFAULT_AS_OF)
+
+
+def reciprocal_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.reciprocal_visits(load(spark, data_dir).accesses)
