@@ -330,6 +330,11 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # tables and checkpoints in a fresh folder under the checkpoint folder, and
 # returns the view as it then stands.
 
+def _cores(spark: SparkSession) -> int:
+    """State-store partitions for a new stream: the cluster's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run_stream(spark: SparkSession, data_dir: str, name: str):
     from socialframe.session import scratch_path
     from socialframe.streaming import access_stream as S
@@ -340,43 +345,44 @@ def _run_stream(spark: SparkSession, data_dir: str, name: str):
 
 def stream_page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "page-counts")
-    S.run_page_visit_counts(stream, f"{base}/table", f"{base}/checkpoint")
+    S.run_page_visit_counts(stream, f"{base}/table", f"{base}/checkpoint", _cores(spark))
     return S.read_page_visit_counts(spark, f"{base}/table")
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "top-pages")
-    S.run_top_pages(stream, f"{base}/counts", f"{base}/top", f"{base}/checkpoint", k=10)
+    S.run_top_pages(stream, f"{base}/counts", f"{base}/top", f"{base}/checkpoint", k=10,
+                    state_partitions=_cores(spark))
     return S.read_top_pages(spark, f"{base}/top")
 
 
 def stream_hourly_page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "hourly")
-    S.run_hourly_page_visits(stream, f"{base}/table", f"{base}/checkpoint")
+    S.run_hourly_page_visits(stream, f"{base}/table", f"{base}/checkpoint", _cores(spark))
     return S.read_hourly_page_visits(spark, f"{base}/table")
 
 
 def stream_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "last-seen")
-    S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint")
+    S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint", _cores(spark))
     return S.read_last_seen(spark, f"{base}/table")
 
 
 def stream_dedupe_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "dedupe")
-    S.run_dedupe(stream, f"{base}/table", f"{base}/checkpoint")
+    S.run_dedupe(stream, f"{base}/table", f"{base}/checkpoint", _cores(spark))
     return S.read_dedupe(spark, f"{base}/table")
 
 
 def stream_daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "daily-active")
-    S.run_daily_active_visitors(stream, f"{base}/table", f"{base}/checkpoint")
+    S.run_daily_active_visitors(stream, f"{base}/table", f"{base}/checkpoint", _cores(spark))
     return S.read_daily_active_visitors(spark, f"{base}/table")
 
 
 def stream_inactive_people(spark: SparkSession, data_dir: str) -> DataFrame:
     S, stream, base = _run_stream(spark, data_dir, "inactive")
-    S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint")
+    S.run_last_seen(stream, f"{base}/table", f"{base}/checkpoint", _cores(spark))
     return S.inactive_from_last_seen(load(spark, data_dir).people, S.read_last_seen(spark, f"{base}/table"),
                                      DEFAULT_AS_OF, days=90)
 

@@ -33,9 +33,11 @@ def page_visit_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy("what_page").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def run_page_visit_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
+def run_page_visit_counts(stream: DataFrame, table: str, checkpoint: str,
+                          state_partitions: int | None = None) -> None:
     """Upsert running visit counts per page into ``table``."""
-    T.run_available(page_visit_counts(stream), T.batch_writer(table), checkpoint)
+    T.run_available(page_visit_counts(stream), T.batch_writer(table), checkpoint,
+                    state_partitions=state_partitions)
 
 
 def read_page_visit_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -68,8 +70,10 @@ def topk_publisher(counts_table: str, topk_table: str, k: int):
     return publish
 
 
-def run_top_pages(stream: DataFrame, counts_table: str, topk_table: str, checkpoint: str, k: int = 10) -> None:
-    T.run_available(page_visit_counts(stream), topk_publisher(counts_table, topk_table, k), checkpoint)
+def run_top_pages(stream: DataFrame, counts_table: str, topk_table: str, checkpoint: str, k: int = 10,
+                  state_partitions: int | None = None) -> None:
+    T.run_available(page_visit_counts(stream), topk_publisher(counts_table, topk_table, k), checkpoint,
+                    state_partitions=state_partitions)
 
 
 def read_top_pages(spark: SparkSession, topk_table: str) -> DataFrame:
@@ -82,9 +86,11 @@ def hourly_page_visits(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
-def run_hourly_page_visits(stream: DataFrame, table: str, checkpoint: str) -> None:
+def run_hourly_page_visits(stream: DataFrame, table: str, checkpoint: str,
+                           state_partitions: int | None = None) -> None:
     """Visits per page per clock hour; windows that late rows change are re-emitted and upserted."""
-    T.run_available(hourly_page_visits(stream), T.batch_writer(table), checkpoint)
+    T.run_available(hourly_page_visits(stream), T.batch_writer(table), checkpoint,
+                    state_partitions=state_partitions)
 
 
 def read_hourly_page_visits(spark: SparkSession, table: str) -> DataFrame:
@@ -97,9 +103,11 @@ def last_seen(stream: DataFrame) -> DataFrame:
             .agg(F.max("access_time").alias("last_seen"), F.count(F.lit(1)).alias("n_visits")))
 
 
-def run_last_seen(stream: DataFrame, table: str, checkpoint: str) -> None:
+def run_last_seen(stream: DataFrame, table: str, checkpoint: str,
+                  state_partitions: int | None = None) -> None:
     """Merge each batch's changed visitors into the last-seen table; ``max`` never moves backwards."""
-    T.run_available(last_seen(stream), T.batch_writer(table), checkpoint)
+    T.run_available(last_seen(stream), T.batch_writer(table), checkpoint,
+                    state_partitions=state_partitions)
 
 
 def read_last_seen(spark: SparkSession, table: str) -> DataFrame:
@@ -111,9 +119,11 @@ ACCESS_COLUMNS = [f.name for f in schemas.ACCESSES.fields]
 ACCESS_DDL = "access_id bigint, by_who bigint, what_page bigint, access_type string, access_time timestamp_ntz"
 
 
-def run_dedupe(stream: DataFrame, table: str, checkpoint: str) -> None:
+def run_dedupe(stream: DataFrame, table: str, checkpoint: str,
+               state_partitions: int | None = None) -> None:
     """Append the first copy of every distinct row to a clean log (nulls equal to nulls)."""
-    T.run_available(stream.dropDuplicates(ACCESS_COLUMNS), T.batch_writer(table), checkpoint, output_mode="append")
+    T.run_available(stream.dropDuplicates(ACCESS_COLUMNS), T.batch_writer(table), checkpoint, output_mode="append",
+                    state_partitions=state_partitions)
 
 
 def read_dedupe(spark: SparkSession, table: str) -> DataFrame:
@@ -126,9 +136,11 @@ def daily_active_visitors(stream: DataFrame) -> DataFrame:
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("visitors"))
 
 
-def run_daily_active_visitors(stream: DataFrame, table: str, checkpoint: str) -> None:
+def run_daily_active_visitors(stream: DataFrame, table: str, checkpoint: str,
+                              state_partitions: int | None = None) -> None:
     """Distinct visitors per day: (day, visitor) pairs are deduplicated in state, then counted."""
-    T.run_available(daily_active_visitors(stream), T.batch_writer(table), checkpoint)
+    T.run_available(daily_active_visitors(stream), T.batch_writer(table), checkpoint,
+                    state_partitions=state_partitions)
 
 
 def read_daily_active_visitors(spark: SparkSession, table: str) -> DataFrame:
