@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from socialframe.operators.graph import checkpointed
 from socialframe.plans import activity, friends, generate, ingest, members, quality, reports
 from socialframe.session import build_session
 from socialframe.sources import sinks
@@ -105,7 +106,8 @@ def job_dedupe_people(spark: SparkSession, a) -> None:
 
 def job_ingest(spark: SparkSession, a) -> None:
     """Typed tables, rejects and unreadable access times from a landing folder of ``incoming/<feed>/...`` files."""
-    lines = read_lines(spark, a.landing, root=a.landing)
+    # number the raw lines once; every output re-reads the checkpointed copy
+    lines = checkpointed(read_lines(spark, a.landing, root=a.landing))
     out = a.out.rstrip("/")
     sinks.write_parquet(ingest.ingest_people_lines(lines), f"{out}/people", a.mode)
     sinks.write_parquet(ingest.ingest_friendship_lines(lines), f"{out}/friendships", a.mode)

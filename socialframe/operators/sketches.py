@@ -58,7 +58,10 @@ def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001
     aggregation (keys are spread over tasks) and a single bounded top-k.
     """
     capacity = int(-(-1 // eps))
-    summaries = misra_gries(df, key, capacity)
+    from socialframe.operators.graph import checkpointed
+
+    # one pass over the data; the summaries (at most capacity + 1 rows per task) are kept
+    summaries = checkpointed(misra_gries(df, key, capacity))
     total = summaries.agg(F.sum("rows")).first()[0] or 0
     merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("n"))
     cut_row = merged.orderBy(F.col("n").desc()).offset(capacity).limit(1).first()

@@ -27,21 +27,24 @@ def orphan_references(people: DataFrame, friendships: DataFrame, accesses: DataF
                       on_orphans: str = "ignore") -> DataFrame:
     """Ids used by a reference column that no people row has, with how often each is used.
 
-    Each column is counted per id first (one row per distinct id), so the
-    anti join against the member ids shuffles ids, not raw rows. With
-    ``on_orphans`` set to ``"warn"`` or ``"fail"`` the result is counted and
-    a warning is logged or ``OrphanReferencesError`` raised when it is not empty.
+    Each table is scanned once: its reference columns are unpivoted into
+    (source, id) rows and counted in one aggregation (partial counts per
+    task), so the anti join against the member ids shuffles one row per
+    distinct (source, id). With ``on_orphans`` set to ``"warn"`` or ``"fail"``
+    the result is counted and a warning is logged or
+    ``OrphanReferencesError`` raised when it is not empty.
     """
     tables = {"friendships": friendships, "accesses": accesses}
-    ids = people.select("person_id").distinct()
-    out = None
-    for source, table, column in REFERENCE_COLUMNS:
-        counts = (tables[table].where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("person_id"))
-                  .agg(F.count(F.lit(1)).alias("n_rows"))
-                  .join(ids, "person_id", "left_anti")
-                  .select(F.lit(source).alias("source"), "person_id", "n_rows"))
-        out = counts if out is None else out.unionByName(counts)
+    refs = None
+    for table in ("friendships", "accesses"):
+        pairs = [F.struct(F.lit(source).alias("source"), F.col(column).alias("person_id"))
+                 for source, t, column in REFERENCE_COLUMNS if t == table]
+        part = tables[table].select(F.explode(F.array(*pairs)).alias("r")).select("r.source", "r.person_id")
+        refs = part if refs is None else refs.unionByName(part)
+    counts = (refs.where(F.col("person_id").isNotNull())
+              .groupBy("source", "person_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    out = counts.join(people.select("person_id").distinct(), "person_id", "left_anti") \
+        .select("source", "person_id", "n_rows")
     if on_orphans in ("warn", "fail"):
         n = out.count()
         if n:
