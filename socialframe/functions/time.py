@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 
 def ts_literal(value) -> Column:
-    """A ``TIMESTAMP_NTZ`` literal from a ``datetime`` or ``'yyyy-MM-dd HH:mm:ss'`` text."""
+    """A ``TIMESTAMP_NTZ`` literal from a ``datetime`` or ``'yyyy-MM-dd HH:mm:ss'`` text.
+
+    ``None`` means now: the session's local time, read once per query.
+    """
+    if value is None:
+        return F.localtimestamp()
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(str(value)).cast("timestamp_ntz")

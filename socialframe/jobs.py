@@ -23,7 +23,7 @@ from socialframe.operators.graph import checkpointed
 from socialframe.plans import activity, friends, generate, ingest, members, quality, reports
 from socialframe.session import build_session
 from socialframe.sources import sinks
-from socialframe.sources.rawtext import read_feed, read_feed_with_rejects, read_lines
+from socialframe.sources.rawtext import read_feed, read_lines
 
 log = logging.getLogger("socialframe.jobs")
 

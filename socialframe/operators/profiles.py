@@ -24,16 +24,6 @@ def profiles(people: DataFrame) -> DataFrame:
         "person_id", *[F.col(f"_p.{f}").alias(f) for f in PROFILE_FIELDS])
 
 
-def names(people: DataFrame) -> DataFrame:
-    """``person_id, name`` of every profile."""
-    return profiles(people).select("person_id", "name")
-
-
-def member_ids(people: DataFrame) -> DataFrame:
-    """Distinct ``person_id`` values."""
-    return people.select("person_id").distinct()
-
-
 def with_zero(col: str) -> Column:
     """A count column that is 0 where an outer join found nothing."""
     return F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias(col)

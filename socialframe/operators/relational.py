@@ -37,12 +37,3 @@ def semi_join(dim: DataFrame, keys: DataFrame, key: str, dim_key: str = "person_
 def anti_join(dim: DataFrame, keys: DataFrame, key: str, dim_key: str = "person_id") -> DataFrame:
     """Rows of ``dim`` whose key occurs nowhere in ``keys`` (SQL ``NOT EXISTS``)."""
     return dim.join(keys.select(F.col(key).alias(dim_key)), dim_key, "left_anti")
-
-
-def tagged_union(frames: dict[str, DataFrame]) -> DataFrame:
-    """``UNION ALL`` of frames with the same columns, each tagged with its source name."""
-    out = None
-    for tag, frame in frames.items():
-        tagged = frame.withColumn("source", F.lit(tag))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out

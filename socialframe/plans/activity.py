@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from socialframe.functions.time import age_days, is_recent
 from socialframe.operators.profiles import profiles, with_zero
-from socialframe.operators.relational import anti_join, count_by, distinct_keys, semi_join
+from socialframe.operators.relational import anti_join, count_by, distinct_keys, left_join_counts, semi_join
 from socialframe.plans.sqlparts import PROFILES_CTE
 
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
@@ -109,11 +109,9 @@ def visit_summary(people: DataFrame, accesses: DataFrame, distinct_on: str = "wh
     counts = (accesses.where(F.col("by_who").isNotNull())
               .groupBy("by_who")
               .agg(F.count_distinct(distinct_on).alias("n_distinct"),
-                   F.count(F.lit(1)).alias("total_visits"))
-              .withColumnRenamed("by_who", "person_id"))
-    return (profiles(people).select("person_id", "name")
-            .join(counts, "person_id", "left")
-            .select("person_id", "name", with_zero("n_distinct"), with_zero("total_visits")))
+                   F.count(F.lit(1)).alias("total_visits")))
+    return left_join_counts(profiles(people).select("person_id", "name"), counts, "by_who",
+                            ["n_distinct", "total_visits"])
 
 
 VISIT_SUMMARY_SQL = f"""WITH {PROFILES_CTE}
@@ -171,8 +169,9 @@ WHERE EXISTS (SELECT 1 FROM friendships f WHERE f.person_a = p.person_id)
   AND NOT EXISTS (SELECT 1 FROM accesses a WHERE a.by_who = p.person_id)"""
 
 
-def recent_accesses(accesses: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Access rows at most ``days`` whole days old at ``as_of``; future rows pass, null times do not."""
+def recent_accesses(accesses: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+    """Access rows at most ``days`` whole days old at ``as_of`` (now when ``None``);
+    future rows pass, null times do not."""
     return accesses.where(is_recent("access_time", as_of, days))
 
 
@@ -180,8 +179,8 @@ RECENT_ACCESSES_SQL = f"""
 SELECT * FROM accesses WHERE access_time > TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 91 DAY"""
 
 
-def inactive_people(people: DataFrame, accesses: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Members with no access at most ``days`` whole days old at ``as_of``.
+def inactive_people(people: DataFrame, accesses: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+    """Members with no access at most ``days`` whole days old at ``as_of`` (now when ``None``).
 
     The recency bound is a constant pushed into the Parquet scan; only the
     distinct recent visitors are shuffled for the anti join.
@@ -404,7 +403,7 @@ def visit_sessions(accesses: DataFrame, gap_minutes: int = 30) -> DataFrame:
     w = Window.partitionBy("by_who", "_bucket").orderBy("access_time")
     prev = F.lag("access_time").over(w)
     local = rows.withColumn("_new", F.when(prev.isNull() | (F.col("access_time") > prev + gap), 1).otherwise(0)) \
-        .withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_local", F.sum("_new").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     pieces = local.groupBy("by_who", "_bucket", "_local").agg(
         F.min("access_time").alias("_start"), F.max("access_time").alias("_end"))
     ws = Window.partitionBy("by_who").orderBy("_start", "_bucket", "_local")
@@ -428,7 +427,7 @@ WITH r AS (
                                  + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
   FROM accesses WHERE by_who IS NOT NULL AND access_time IS NOT NULL),
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY by_who ORDER BY access_time
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM r)
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM r)
 SELECT by_who, min(access_time) AS session_start, max(access_time) AS session_end,
        count(*)::BIGINT AS n_visits, count(DISTINCT what_page)::BIGINT AS n_pages
 FROM s GROUP BY by_who, sid"""

@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from socialframe.operators import graph as G
 from socialframe.operators.profiles import profiles, with_zero
-from socialframe.operators.relational import anti_join, count_by, distinct_keys, semi_join
+from socialframe.operators.relational import anti_join, count_by, left_join_counts
 from socialframe.plans.sqlparts import ADJACENCY_CTE, DEGREES_CTE, PROFILES_CTE
 
 
 def friend_counts(people: DataFrame, friendships: DataFrame) -> DataFrame:
     """Per member, the friendship rows where they stand on side A (every row counts)."""
-    counts = count_by(friendships, "person_a", "n_friends").withColumnRenamed("person_a", "person_id")
-    return (profiles(people).select("person_id", "name")
-            .join(counts, "person_id", "left")
-            .select("person_id", "name", with_zero("n_friends")))
+    counts = count_by(friendships, "person_a", "n_friends")
+    return left_join_counts(profiles(people).select("person_id", "name"), counts, "person_a", ["n_friends"])
 
 
 FRIEND_COUNTS_SQL = f"""WITH {PROFILES_CTE}
@@ -95,10 +93,8 @@ WHERE NOT EXISTS (SELECT 1 FROM friendships f WHERE f.person_a = p.person_id OR
 
 def friend_counts_undirected(people: DataFrame, friendships: DataFrame) -> DataFrame:
     """Per member, the distinct other ids linked to them in either orientation."""
-    counts = G.adjacency(friendships).groupBy(F.col("src").alias("person_id")) \
-        .agg(F.count(F.lit(1)).alias("n_friends"))
-    return (profiles(people).select("person_id", "name").join(counts, "person_id", "left")
-            .select("person_id", "name", with_zero("n_friends")))
+    counts = count_by(G.adjacency(friendships), "src", "n_friends")
+    return left_join_counts(profiles(people).select("person_id", "name"), counts, "src", ["n_friends"])
 
 
 FRIEND_COUNTS_UNDIRECTED_SQL = f"""WITH {PROFILES_CTE}, {ADJACENCY_CTE}

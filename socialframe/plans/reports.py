@@ -1,4 +1,4 @@
-"""Text reports in the layout of the original batch jobs: ``key<TAB>value`` lines.
+"""Tab-separated text reports: ``key<TAB>value`` lines.
 
 Each report is a DataFrame of ``(line_no, line)``; ``sources.sinks`` writes
 it as a text folder. Line order follows the keys compared as text, the way a

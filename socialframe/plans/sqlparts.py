@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL texts of the analyses (DuckDB dialect)."""
+"""SQL fragments shared by the SQL texts of the analyses (DuckDB dialect), used by the tests."""
 
 # One profile per person_id: the greatest row by (name, nationality,
 # country_code, hobby), nulls lowest, strings by code point.

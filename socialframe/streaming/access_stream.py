@@ -153,7 +153,7 @@ def inactive_from_last_seen(people: DataFrame, seen: DataFrame, as_of, days: int
     return profiles(people).select("person_id", "name").join(recent, "person_id", "left_anti")
 
 
-# Reference SQL of the final state of each view (DuckDB dialect).
+# The final state of each view as SQL (DuckDB dialect), used by the tests.
 STREAM_PAGE_VISIT_COUNTS_SQL = "SELECT what_page, count(*)::BIGINT AS visits FROM accesses GROUP BY what_page"
 
 STREAM_TOP_PAGES_SQL = """

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the distributed graph jobs on small data."""
+"""Plain-Python implementations used to check the distributed graph jobs on small data."""
 
 from __future__ import annotations
 

@@ -106,3 +106,15 @@ def test_empty_tables(spark):
     assert friends.degree_above_average(no_edges).count() == 0
     assert activity.top_pages(people, no_visits).count() == 0
     assert activity.inactive_people(people, no_visits, fixture.AS_OF).count() == 7
+
+
+def test_as_of_defaults_to_now(spark, tables):
+    import datetime as dt
+
+    from socialframe import schemas
+
+    people, _, _ = tables
+    yesterday = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(days=1)
+    accesses = spark.createDataFrame([(1, 6, 1, "view", yesterday), (2, 2, 1, "view", dt.datetime(2020, 1, 1))],
+                                     schemas.ACCESSES)
+    assert {r.person_id for r in activity.inactive_people(people, accesses).collect()} == {1, 2, 3, 4, 5, 7}
