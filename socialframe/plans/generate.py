@@ -138,6 +138,9 @@ def generate_accesses(people: DataFrame, n: int, seed: int, start=DEFAULT_START,
     (self-visits occur), access id in 1..10,000,000, one of nine kinds, and a
     whole-second time in ``[start, end)``."""
     spark = people.sparkSession
+    if int(n) == 0:
+        return spark.createDataFrame([], "access_id bigint, by_who bigint, what_page bigint, "
+                                         "access_type string, access_time timestamp_ntz")
     members, n_members = _numbered_members(people)
     t0 = dt.datetime.fromisoformat(str(start))
     t1 = dt.datetime.fromisoformat(str(end))
