@@ -468,3 +468,23 @@ WITH p AS (SELECT by_who AS u, what_page AS v, count(*)::BIGINT AS n FROM access
            WHERE by_who IS NOT NULL AND by_who <> what_page GROUP BY 1, 2)
 SELECT f.u AS person_a, f.v AS person_b, f.n AS visits_ab, b.n AS visits_ba
 FROM p f JOIN p b ON b.u = f.v AND b.v = f.u WHERE f.u < f.v"""
+
+
+def top_visitors(people: DataFrame, accesses: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` members who made the most visits (ties by smaller id), with their names.
+
+    Visits are counted per visitor and the top ``k`` taken with a bounded
+    heap per task; visitors without a profile keep a null name.
+    """
+    winners = (count_by(accesses.where(F.col("by_who").isNotNull()), "by_who", "visits")
+               .orderBy(F.col("visits").desc(), F.col("by_who").asc()).limit(k)
+               .withColumnRenamed("by_who", "person_id"))
+    named = profiles(semi_join(people, F.broadcast(winners), "person_id")).select("person_id", "name")
+    return winners.join(F.broadcast(named), "person_id", "left").select("person_id", "name", "visits")
+
+
+TOP_VISITORS_SQL = f"""WITH {PROFILES_CTE}
+SELECT t.by_who AS person_id, p.name, t.visits
+FROM (SELECT by_who, count(*)::BIGINT AS visits FROM accesses WHERE by_who IS NOT NULL
+      GROUP BY by_who ORDER BY visits DESC, by_who LIMIT 10) t
+LEFT JOIN profiles p ON p.person_id = t.by_who"""

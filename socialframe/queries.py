@@ -415,3 +415,12 @@ def future_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reciprocal_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.reciprocal_visits(load(spark, data_dir).accesses)
+
+
+def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.landing_file_summary(load(spark, data_dir).landing_lines)
+
+
+def top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return activity.top_visitors(t.people, t.accesses, k=10)
