@@ -135,6 +135,56 @@ def job_generate(spark: SparkSession, a) -> None:
     generate.generate_dataset(spark, countries, hobbies, sizes, a.seed, a.out).show()
 
 
+STREAM_VIEWS = {
+    "page-counts": ("page_visit_counts", None),
+    "hourly-page-visits": ("hourly_page_visits", None),
+    "last-seen": ("last_seen", None),
+    "daily-active-visitors": ("daily_active_visitors", None),
+    "dedupe": (None, "append"),
+    "top-pages": ("page_visit_counts", "top"),
+}
+
+
+def job_stream(spark: SparkSession, a) -> None:
+    """Keep one view of the access log current: process what has landed and stop
+    (``--once``), or run one micro-batch per ``--every``."""
+    from socialframe.streaming import access_stream as S
+    from socialframe.streaming import tables as T
+
+    stream = S.access_stream(spark, a.source, glob=a.glob, files_per_batch=a.files_per_batch)
+    if a.view == "dedupe":
+        query, sink, mode = stream.dropDuplicates(S.ACCESS_COLUMNS), T.batch_writer(a.table), "append"
+    elif a.view == "top-pages":
+        query, sink, mode = (S.page_visit_counts(stream),
+                             S.topk_publisher(f"{a.table}/counts", f"{a.table}/top", a.k), "update")
+    else:
+        query, sink, mode = getattr(S, STREAM_VIEWS[a.view][0])(stream), T.batch_writer(a.table), "update"
+    if a.once:
+        T.run_available(query, sink, a.checkpoint, output_mode=mode, state_partitions=a.state_partitions)
+    else:
+        T.start(query, sink, a.checkpoint, output_mode=mode, processing_time=a.every,
+                state_partitions=a.state_partitions).awaitTermination()
+
+
+def job_ingest_stream(spark: SparkSession, a) -> None:
+    """Ingest access-feed files as they land under ``--landing``: typed rows and rejects."""
+    from socialframe.streaming import landing_stream as L
+
+    out = a.out.rstrip("/")
+    L.run_ingest_access_files(spark, a.landing, f"{out}/accesses", f"{out}/rejects", a.checkpoint,
+                              files_per_batch=a.files_per_batch)
+
+
+def job_append_log(spark: SparkSession, a) -> None:
+    """Append newly landed access files to the typed access log, each file exactly once."""
+    from socialframe.streaming import landing_stream as L
+
+    if a.initial:
+        L.init_access_log(read_feed(spark, a.initial, "accesses"), a.log)
+    L.append_access_log(spark, a.log, a.landing, f"{a.log.rstrip('/')}_rejects", a.checkpoint,
+                        files_per_batch=a.files_per_batch)
+
+
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="socialframe.jobs", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
@@ -175,6 +225,30 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--n-friendships", type=int, required=True)
     s.add_argument("--n-accesses", type=int, required=True)
     s.add_argument("--seed", type=int, default=42)
+
+    s = sub.add_parser("stream", help="keep a view of the access log current")
+    s.add_argument("--view", required=True, choices=sorted(STREAM_VIEWS))
+    s.add_argument("--source", required=True, help="folder the access log's Parquet files land in")
+    s.add_argument("--glob", default="*.parquet")
+    s.add_argument("--table", required=True, help="output table folder")
+    s.add_argument("--checkpoint", required=True, help="shared folder for the stream's checkpoint")
+    s.add_argument("--k", type=int, default=10)
+    s.add_argument("--files-per-batch", type=int)
+    s.add_argument("--state-partitions", type=int)
+    s.add_argument("--once", action="store_true", help="process what is there, then stop")
+    s.add_argument("--every", default="1 minute")
+    s.set_defaults(fn=job_stream)
+    for name, fn in (("ingest-stream", job_ingest_stream), ("append-log", job_append_log)):
+        s = sub.add_parser(name)
+        s.add_argument("--landing", required=True, help="root of incoming/<feed>/<date>/<file> files")
+        s.add_argument("--checkpoint", required=True)
+        s.add_argument("--files-per-batch", type=int)
+        s.set_defaults(fn=fn)
+        if name == "ingest-stream":
+            s.add_argument("--out", required=True)
+        else:
+            s.add_argument("--log", required=True, help="access log folder")
+            s.add_argument("--initial", help="comma-separated access files that start a new log")
     return p
 
 

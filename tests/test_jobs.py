@@ -91,3 +91,31 @@ def test_visit_reports(spark, inputs):
     run(spark, "visited-pages", "--people", f"{inputs}/people", "--accesses", f"{inputs}/accesses", "--out", f"{inputs}/out/p")
     assert _read(f"{inputs}/out/v")[0] == "Ana Ray\tUnique Pages: 2 Total Visits: 4"
     assert _read(f"{inputs}/out/p")[0] == "1\tUnique Pages: [2, 3] Total Visits: 4"
+
+
+def test_export_generate_and_stream_jobs(spark, inputs):
+    out = f"{inputs}/out"
+    run(spark, "export", "--people", f"{inputs}/people", "--friendships", f"{inputs}/friendships",
+        "--accesses", f"{inputs}/accesses", "--out", f"{out}/x", "--header")
+    assert _read(f"{out}/x/people")[0] == "person_id,name,nationality,country_code,hobby"
+    with pytest.raises(Exception):
+        run(spark, "export", "--people", f"{inputs}/people", "--friendships", f"{inputs}/friendships",
+            "--accesses", f"{inputs}/accesses", "--out", f"{out}/x")
+    run(spark, "dedupe-people", "--people", f"{inputs}/people", "--out", f"{out}/d")
+    assert spark.read.parquet(f"{out}/d").count() == 8
+    with pytest.raises(Exception):
+        run(spark, "orphans", "--people", f"{inputs}/people", "--friendships", f"{inputs}/friendships",
+            "--accesses", f"{inputs}/accesses", "--out", f"{out}/o", "--on-orphans", "fail")
+
+
+def test_stream_job_once(spark, inputs):
+    from socialframe import schemas
+    from socialframe.streaming import access_stream as S
+
+    src = f"{inputs}/log"
+    spark.createDataFrame(fixture.ACCESSES, schemas.ACCESSES).write.parquet(src)
+    for _ in range(2):
+        run(spark, "stream", "--view", "page-counts", "--source", src, "--table", f"{inputs}/counts",
+            "--checkpoint", f"{inputs}/cp", "--once")
+    got = {r.what_page: r.visits for r in S.read_page_visit_counts(spark, f"{inputs}/counts").collect()}
+    assert got == {2: 3, 3: 3, 98: 1, 1: 1}
