@@ -188,3 +188,25 @@ def label_propagation(adj: DataFrame, node_ids: DataFrame, rounds: int = 5) -> D
             labels.join(best, "node", "left")
             .select("node", F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
     return labels
+
+
+def two_step_paths(adj: DataFrame, bucket_size: int = 5000) -> DataFrame:
+    """Every path ``a - m - b`` (``a != b``) through a middle member ``m`` of ``adj``.
+
+    A member with d friends yields d^2 paths, and its friend list is small
+    enough that adaptive skew handling (which looks at input sizes) would
+    leave all d^2 to one task. So each middle member's friends on one side
+    are split into ceil(d / bucket_size) buckets by a hash of the friend, and
+    only that member's list on the other side is replicated per bucket: every
+    task then produces at most about ``bucket_size * d`` paths, and the extra
+    rows are 1 / bucket_size of the output.
+    """
+    deg = adj.groupBy(F.col("src").alias("m")).agg(F.count(F.lit(1)).alias("_d"))
+    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(bucket_size))).cast("int")
+    sides = adj.select(F.col("src").alias("m"), F.col("dst").alias("x")).join(deg, "m") \
+        .withColumn("_k", n_buckets)
+    left = sides.select("m", F.col("x").alias("a"),
+                        F.pmod(F.xxhash64("x"), F.col("_k")).cast("int").alias("_b"))
+    right = sides.select("m", F.col("x").alias("b"),
+                         F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_b"))
+    return left.join(right, ["m", "_b"]).where(F.col("a") != F.col("b")).select("m", "a", "b")

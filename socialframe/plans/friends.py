@@ -180,7 +180,7 @@ WHERE a.by_who IS NOT NULL GROUP BY a.by_who"""
 
 def friend_triangles(friendships: DataFrame) -> DataFrame:
     """Per id with at least one friend, the triangles it belongs to (0 when none)."""
-    pairs = G.undirected_pairs(friendships)
+    pairs = G.checkpointed(G.undirected_pairs(friendships))
     tri = G.triangles(pairs)
     per_node = tri.select(F.explode(F.array("x", "y", "z")).alias("person_id")) \
         .groupBy("person_id").agg(F.count(F.lit(1)).alias("triangles"))
@@ -203,7 +203,7 @@ def mutual_friend_counts(friendships: DataFrame) -> DataFrame:
     Common friends of a linked pair are exactly the triangles on that edge,
     so the counts come from the degree-ordered triangle listing.
     """
-    pairs = G.undirected_pairs(friendships)
+    pairs = G.checkpointed(G.undirected_pairs(friendships))
     tri = G.triangles(pairs)
     edges = tri.select(F.explode(F.array(
         F.struct(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")),
@@ -225,17 +225,15 @@ FROM adj a WHERE a.src < a.dst"""
 def friend_of_friend_suggestions(friendships: DataFrame, k: int = 10) -> DataFrame:
     """Per id, up to ``k`` non-friends ranked by mutual friends, then smaller id.
 
-    Mutual-friend counts need every two-step path p - m - q, which the join
-    of the adjacency with itself on the middle member produces; the (p, q)
-    counts are partially aggregated before their shuffle, existing friends
-    are removed by an anti join, and ``row_number() <= k`` gets a partial
-    ``WindowGroupLimit`` before the final per-id shuffle. A middle member with
-    many friends makes a skewed join partition, which adaptive execution splits.
+    Mutual-friend counts need every two-step path p - m - q
+    (``operators.graph.two_step_paths``, which splits members with very many
+    friends over several tasks); the (p, q) counts are partially aggregated
+    before their shuffle, existing friends are removed by an anti join, and
+    ``row_number() <= k`` gets a partial ``WindowGroupLimit`` before the
+    final per-id shuffle.
     """
-    adj = G.adjacency(friendships)
-    left = adj.select(F.col("src").alias("m"), F.col("dst").alias("person_id"))
-    right = adj.select(F.col("src").alias("m"), F.col("dst").alias("suggested_id"))
-    paths = left.join(right, "m").where(F.col("person_id") != F.col("suggested_id"))
+    adj = G.checkpointed(G.adjacency(friendships))  # used three times: build it once
+    paths = G.two_step_paths(adj).select(F.col("a").alias("person_id"), F.col("b").alias("suggested_id"))
     mutual = paths.groupBy("person_id", "suggested_id").agg(F.count(F.lit(1)).alias("mutual_friends"))
     fresh = mutual.join(adj.select(F.col("src").alias("person_id"), F.col("dst").alias("suggested_id")),
                         ["person_id", "suggested_id"], "left_anti")

@@ -60,3 +60,18 @@ def test_tiny_graph_edge_cases(spark):
     assert dict(network.friend_hops_from(edges, 42).collect()) == {42: 0}
     assert dict(network.friend_k_core(edges, 2).collect()) == {1: 2, 2: 2, 3: 2}
     assert network.friend_k_core(edges, 3).count() == 0
+
+
+def test_two_step_paths_with_tiny_buckets(spark):
+    from socialframe.operators import graph as G
+
+    # a star around 1 plus a chain; bucket size 2 forces member 1's list into several buckets
+    rows = [(i, 1, i + 1, 1, "a") for i in range(1, 9)] + [(20, 2, 3, 1, "a"), (21, 3, 4, 1, "a")]
+    adj = G.adjacency(spark.createDataFrame(rows, schemas.FRIENDSHIPS))
+    nbrs = {}
+    for r in adj.collect():
+        nbrs.setdefault(r.src, set()).add(r.dst)
+    want = sorted((m, a, b) for m, ns in nbrs.items() for a in ns for b in ns if a != b)
+    for size in (2, 5000):
+        got = sorted(tuple(r) for r in G.two_step_paths(adj, bucket_size=size).collect())
+        assert got == want
