@@ -17,7 +17,11 @@ from socialframe.plans.sqlparts import PROFILES_CTE
 
 
 def _numbered(lines: DataFrame, *order) -> DataFrame:
-    numbered = with_ordinal(lines, list(order), "_pos")
+    # A per-row id as the last sort key makes the order total, so the range
+    # partitioning behind the numbering can split a run of equal keys (many
+    # members with one name) over several tasks; such lines are identical.
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    numbered = with_ordinal(rows, [*order, F.col("_row")], "_pos")
     return numbered.select((F.col("_pos") + 1).alias("line_no"), "line")
 
 
