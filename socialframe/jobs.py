@@ -206,7 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("visited-pages", job_visited_pages, "people", "accesses")
     job("connected-non-visitors", job_connected_non_visitors, "people", "friendships", "accesses")
     s = job("inactive-people", job_inactive_people, "people", "accesses")
-    s.add_argument("--as-of", required=True, help="yyyy-MM-dd HH:mm:ss, no zone")
+    s.add_argument("--as-of", help="yyyy-MM-dd HH:mm:ss, no zone (default: now)")
     s.add_argument("--days", type=int, default=90)
     s.add_argument("--missing-times", help="folder for accesses whose time is missing")
     s = job("degree-above", job_degree_above, "friendships")

@@ -327,14 +327,20 @@ def sampled_accesses(accesses: DataFrame, fraction: float = 0.01, seed: int = 42
 
     The coin of each row is a hash of the seed and the row's position in its
     file (``_metadata``), so exact repeated rows get independent coins and the
-    sample does not change with the number of tasks or the split size.
-    ``accesses`` must be a direct file scan.
+    sample does not change with the number of tasks or the split size. For
+    input that is not a direct file scan, Spark's seeded ``sample`` is used,
+    which is reproducible for the same input partitioning.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    from pyspark.errors import AnalysisException
+
+    cols = ["access_id", "by_who", "what_page", "access_type", "access_time"]
+    try:
+        h = F.xxhash64(F.lit(int(seed)), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        hashed = accesses.select("*", h.alias("_u"))
+    except AnalysisException:
+        return accesses.sample(withReplacement=False, fraction=float(fraction), seed=int(seed)).select(*cols)
     u = (F.col("_u").bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53))
-    return (accesses.select("*", h.alias("_u"))
-            .where(u < F.lit(float(fraction)))
-            .select("access_id", "by_who", "what_page", "access_type", "access_time"))
+    return hashed.where(u < F.lit(float(fraction))).select(*cols)
 
 
 def page_rank_visits(accesses: DataFrame, damping: float = 0.85) -> DataFrame:

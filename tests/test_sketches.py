@@ -58,3 +58,13 @@ def test_sample_size_and_reproducibility(spark, data_root):
     assert first == second
     f = 0.01
     assert abs(len(first) - n * f) <= 5 * (n * f * (1 - f)) ** 0.5
+
+
+def test_sample_of_a_derived_frame(spark):
+    from socialframe import schemas
+    from socialframe.plans import activity
+    from tests import fixture
+
+    acc = spark.createDataFrame(fixture.ACCESSES * 50, schemas.ACCESSES)
+    sample = activity.sampled_accesses(acc, fraction=0.5, seed=1)
+    assert 0 < sample.count() < 400
