@@ -98,3 +98,26 @@ def test_read_lines_numbers_lines_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_ingest_and_strip_header_jobs(spark, scratch):
+    from socialframe import jobs
+
+    root = os.path.join(scratch, "landing")
+    by_file = {}
+    for name, no, line in LINES:
+        by_file.setdefault(name, []).append((no, line))
+    for name, rows in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write("".join(line + "\n" for _, line in sorted(rows)))
+    assert jobs.main(["ingest", "--landing", root, "--out", f"{scratch}/typed"], spark=spark) == 0
+    people = {r.line_no for r in spark.read.parquet(f"{scratch}/typed/people").collect()}
+    assert people == {2, 3, 9}
+    rejects = {(r.file_name, r.line_no) for r in spark.read.parquet(f"{scratch}/typed/rejects").collect()}
+    assert rejects == {(P, 4), (P, 7), (P, 8), (F_, 3), (F_, 4), (A, 9)}
+    assert spark.read.parquet(f"{scratch}/typed/bad_access_times").count() == 4
+    assert jobs.main(["strip-headers", "--landing", root, "--out", f"{scratch}/stripped"], spark=spark) == 0
+    kept = spark.read.text(f"{scratch}/stripped").count()
+    assert kept == len(LINES) - 4
