@@ -71,3 +71,20 @@ def test_csv_round_trip(spark):
     with_header = generate.export_tables_csv(people, none_f, none_a, header=True)
     assert with_header.where(F.col("table_name") == "accesses").collect()[0].line == \
         "access_id,by_who,what_page,access_type,access_time"
+
+
+def test_dataset_written_and_consistent(spark, vocab, scratch):
+    from socialframe.sources.rawtext import read_feed
+
+    countries, hobbies = vocab
+    sizes = {"people": 80, "friendships": 300, "accesses": 500}
+    out = f"{scratch}/data"
+    for _ in range(2):  # a second run replaces the first
+        counts = dict(generate.generate_dataset(spark, countries, hobbies, sizes, seed=11, out_dir=out).collect())
+    assert counts == sizes
+    people = {r.person_id for r in read_feed(spark, f"{out}/people", "people").collect()}
+    edges = read_feed(spark, f"{out}/friendships", "friendships").collect()
+    visits = read_feed(spark, f"{out}/accesses", "accesses").collect()
+    assert len(people) == 80 and len(edges) == 300 and len(visits) == 500
+    assert all(r.person_a in people and r.person_b in people for r in edges)
+    assert all(r.by_who in people and r.what_page in people for r in visits)
