@@ -40,13 +40,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative graph jobs cut their lineage there. The folder is read from the
     session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``);
-    it must be on storage every executor can reach.
+    it must be on storage every executor can reach. Only in local mode, where
+    every task runs on one machine, is a fresh temporary folder used when
+    none is named.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a fresh local folder is shared by all tasks.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="socialframe-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a shared path "
