@@ -57,7 +57,9 @@ def topk_publisher(counts_table: str, topk_table: str, k: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts_writer(batch, batch_id)
         spark = batch.sparkSession
-        previous = T.last_batch(spark, topk_table, ["what_page", "visits"], "what_page bigint, visits bigint")
+        previous = T.read_batch(spark, topk_table, batch_id - 1, ["what_page", "visits"])
+        if previous is None:  # first batch, or the previous one was never published
+            previous = T.last_batch(spark, topk_table, ["what_page", "visits"], "what_page bigint, visits bigint")
         changed = batch.select("what_page", "visits")
         pool = previous.join(changed.select("what_page"), "what_page", "left_anti").unionByName(changed)
         top = pool.orderBy(F.col("visits").desc(), F.col("what_page").asc()).limit(k)
