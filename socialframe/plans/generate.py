@@ -207,22 +207,26 @@ def write_tables_csv(people: DataFrame, friendships: DataFrame, accesses: DataFr
         write_table_csv(df, f"{out_dir.rstrip('/')}/{name}", header=header, mode=mode)
 
 
-EXPORT_TABLES_CSV_SQL = """
-SELECT 'people' AS table_name, concat_ws(',',
-  coalesce(person_id::VARCHAR, ''),
-  coalesce(CASE WHEN regexp_matches(name, '[,"\\r\\n]') THEN '"' || replace(name, '"', '""') || '"' ELSE name END, ''),
-  coalesce(CASE WHEN regexp_matches(nationality, '[,"\\r\\n]') THEN '"' || replace(nationality, '"', '""') || '"' ELSE nationality END, ''),
-  coalesce(country_code::VARCHAR, ''),
-  coalesce(CASE WHEN regexp_matches(hobby, '[,"\\r\\n]') THEN '"' || replace(hobby, '"', '""') || '"' ELSE hobby END, '')) AS line
+def _csv_text_sql(col: str) -> str:
+    """SQL for one text field: quoted when it holds a comma, quote or line break; null is empty."""
+    return (f"coalesce(CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END, '')")
+
+
+def _csv_num_sql(col: str) -> str:
+    return f"coalesce({col}::VARCHAR, '')"
+
+
+EXPORT_TABLES_CSV_SQL = f"""
+SELECT 'people' AS table_name, concat_ws(',', {_csv_num_sql("person_id")}, {_csv_text_sql("name")},
+  {_csv_text_sql("nationality")}, {_csv_num_sql("country_code")}, {_csv_text_sql("hobby")}) AS line
 FROM people
 UNION ALL
-SELECT 'friendships', concat_ws(',', coalesce(rel_id::VARCHAR, ''), coalesce(person_a::VARCHAR, ''),
-  coalesce(person_b::VARCHAR, ''), coalesce(friendship_date::VARCHAR, ''),
-  coalesce(CASE WHEN regexp_matches(description, '[,"\\r\\n]') THEN '"' || replace(description, '"', '""') || '"' ELSE description END, ''))
+SELECT 'friendships', concat_ws(',', {_csv_num_sql("rel_id")}, {_csv_num_sql("person_a")},
+  {_csv_num_sql("person_b")}, {_csv_num_sql("friendship_date")}, {_csv_text_sql("description")})
 FROM friendships
 UNION ALL
-SELECT 'accesses', concat_ws(',', coalesce(access_id::VARCHAR, ''), coalesce(by_who::VARCHAR, ''),
-  coalesce(what_page::VARCHAR, ''),
-  coalesce(CASE WHEN regexp_matches(access_type, '[,"\\r\\n]') THEN '"' || replace(access_type, '"', '""') || '"' ELSE access_type END, ''),
+SELECT 'accesses', concat_ws(',', {_csv_num_sql("access_id")}, {_csv_num_sql("by_who")},
+  {_csv_num_sql("what_page")}, {_csv_text_sql("access_type")},
   coalesce(strftime(access_time, '%Y-%m-%d %H:%M:%S'), ''))
 FROM accesses"""

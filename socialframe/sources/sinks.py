@@ -16,7 +16,8 @@ def _check_mode(mode: str) -> str:
     return mode
 
 
-def write_report(lines: DataFrame, path: str, mode: str = "errorifexists", banner: str | DataFrame | None = None) -> None:
+def write_report(lines: DataFrame, path: str, mode: str = "errorifexists",
+                 banner: str | DataFrame | None = None) -> None:
     """Write ``(line_no, line)`` rows as a text folder, in line order.
 
     The sort is a range-partitioned distributed sort, so the part files
@@ -26,8 +27,10 @@ def write_report(lines: DataFrame, path: str, mode: str = "errorifexists", banne
     """
     body = lines.select(F.lit(1).alias("_part"), "line_no", "line")
     if banner is not None:
-        head = banner if isinstance(banner, DataFrame) else lines.sparkSession.range(1).select(F.lit(banner).alias("line"))
-        body = head.select(F.lit(0).alias("_part"), F.lit(0).cast("bigint").alias("line_no"), "line").unionByName(body)
+        spark = lines.sparkSession
+        head = banner if isinstance(banner, DataFrame) else spark.range(1).select(F.lit(banner).alias("line"))
+        body = head.select(F.lit(0).alias("_part"), F.lit(0).cast("bigint").alias("line_no"), "line") \
+            .unionByName(body)
     (body.orderBy("_part", "line_no").select("line")
      .write.mode(_check_mode(mode)).text(path))
 
