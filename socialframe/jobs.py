@@ -185,6 +185,15 @@ def job_append_log(spark: SparkSession, a) -> None:
                         files_per_batch=a.files_per_batch)
 
 
+def job_inactive_from_stream(spark: SparkSession, a) -> None:
+    """Members inactive at ``--as-of`` according to a last-seen table kept by ``stream --view last-seen``."""
+    from socialframe.streaming import access_stream as S
+
+    seen = S.read_last_seen(spark, a.table)
+    rows = S.inactive_from_last_seen(_people(spark, a), seen, a.as_of, a.days)
+    sinks.write_report(reports.id_name_lines(rows), a.out, REPLACE)
+
+
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="socialframe.jobs", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
@@ -226,6 +235,11 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--n-accesses", type=int, required=True)
     s.add_argument("--seed", type=int, default=42)
 
+    s = job("inactive-from-stream", job_inactive_from_stream, "people")
+    s.add_argument("--table", required=True, help="last-seen table of a running stream")
+    s.add_argument("--as-of", help="yyyy-MM-dd HH:mm:ss, no zone (default: now)")
+    s.add_argument("--days", type=int, default=90)
+
     s = sub.add_parser("stream", help="keep a view of the access log current")
     s.add_argument("--view", required=True, choices=sorted(STREAM_VIEWS))
     s.add_argument("--source", required=True, help="folder the access log's Parquet files land in")

@@ -119,3 +119,15 @@ def test_stream_job_once(spark, inputs):
             "--checkpoint", f"{inputs}/cp", "--once")
     got = {r.what_page: r.visits for r in S.read_page_visit_counts(spark, f"{inputs}/counts").collect()}
     assert got == {2: 3, 3: 3, 98: 1, 1: 1}
+
+
+def test_inactive_from_stream(spark, inputs):
+    from socialframe import schemas
+
+    src = f"{inputs}/log2"
+    spark.createDataFrame(fixture.ACCESSES, schemas.ACCESSES).write.parquet(src)
+    run(spark, "stream", "--view", "last-seen", "--source", src, "--table", f"{inputs}/seen",
+        "--checkpoint", f"{inputs}/cp2", "--once")
+    run(spark, "inactive-from-stream", "--people", f"{inputs}/people", "--table", f"{inputs}/seen",
+        "--as-of", fixture.AS_OF, "--out", f"{inputs}/out/si")
+    assert _read(f"{inputs}/out/si") == ["2\tBo Lind", "4\tZoë Park", "5\tEli Moss", "7\tRen Ito", "8\tJo Kim"]
