@@ -494,3 +494,28 @@ SELECT t.by_who AS person_id, p.name, t.visits
 FROM (SELECT by_who, count(*)::BIGINT AS visits FROM accesses WHERE by_who IS NOT NULL
       GROUP BY by_who ORDER BY visits DESC, by_who LIMIT 10) t
 LEFT JOIN profiles p ON p.person_id = t.by_who"""
+
+
+def weekly_page_trend(accesses: DataFrame) -> DataFrame:
+    """Visits per page per week (weeks start on Monday, no zone) with the previous
+    week's visits (0 when the page had none) and the change.
+
+    Counts are reduced to one row per (page, week) before the per-page window,
+    so even the most visited page contributes one row per week.
+    """
+    weekly = (accesses.where(F.col("access_time").isNotNull())
+              .groupBy("what_page", F.to_date(F.date_trunc("week", "access_time")).alias("week"))
+              .agg(F.count(F.lit(1)).alias("visits")))
+    w = Window.partitionBy("what_page").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev_visits = F.when(prev_week == F.date_sub(F.col("week"), 7), F.lag("visits").over(w)).otherwise(F.lit(0))
+    return (weekly.select("what_page", "week", "visits", prev_visits.cast("bigint").alias("previous_visits"))
+            .withColumn("change", F.col("visits") - F.col("previous_visits")))
+
+
+WEEKLY_PAGE_TREND_SQL = """
+WITH w AS (SELECT what_page, date_trunc('week', access_time)::DATE AS week, count(*)::BIGINT AS visits
+           FROM accesses WHERE access_time IS NOT NULL GROUP BY 1, 2)
+SELECT a.what_page, a.week, a.visits, coalesce(b.visits, 0)::BIGINT AS previous_visits,
+       (a.visits - coalesce(b.visits, 0))::BIGINT AS change
+FROM w a LEFT JOIN w b ON b.what_page = a.what_page AND b.week = a.week - INTERVAL 7 DAY"""

@@ -249,3 +249,37 @@ m AS (SELECT x.dst AS person_id, y.dst AS suggested_id, count(*)::BIGINT AS mutu
       GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY mutual_friends DESC, suggested_id) AS rank FROM m)
 SELECT person_id, rank::INTEGER AS rank, suggested_id, mutual_friends FROM r WHERE rank <= 10"""
+
+
+def friendship_growth(friendships: DataFrame, bucket_width: int = 10_000) -> DataFrame:
+    """Per ``friendship_date`` bucket: friendship rows dated in it, pairs first linked
+    in it (self-loops excluded) and the running total of distinct pairs so far.
+
+    Each unordered pair is reduced to its first date before counting; the
+    running total is a window over the buckets, at most one row per bucket.
+    """
+    bucket = (F.floor((F.col("friendship_date") - 1) / bucket_width) * bucket_width + 1).cast("int")
+    rows = friendships.where(F.col("friendship_date").isNotNull()) \
+        .groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("new_rows"))
+    first = (friendships.where((F.col("person_a") != F.col("person_b")) & F.col("friendship_date").isNotNull())
+             .groupBy(F.least("person_a", "person_b"), F.greatest("person_a", "person_b"))
+             .agg(F.min("friendship_date").alias("friendship_date"))
+             .groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("new_pairs")))
+    # one row per bucket: at most 1,000,000 / bucket_width rows in this window
+    running = Window.orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.join(first, "bucket_start", "full")
+            .select("bucket_start", with_zero("new_rows"), with_zero("new_pairs"))
+            .withColumn("total_pairs", F.sum("new_pairs").over(running).cast("bigint")))
+
+
+FRIENDSHIP_GROWTH_SQL = """
+WITH r AS (SELECT ((friendship_date - 1) // 10000) * 10000 + 1 AS bucket_start, count(*) AS new_rows
+           FROM friendships WHERE friendship_date IS NOT NULL GROUP BY 1),
+p AS (SELECT ((min(friendship_date) - 1) // 10000) * 10000 + 1 AS bucket_start
+      FROM friendships WHERE person_a <> person_b AND friendship_date IS NOT NULL
+      GROUP BY least(person_a, person_b), greatest(person_a, person_b)),
+n AS (SELECT bucket_start, count(*) AS new_pairs FROM p GROUP BY 1),
+j AS (SELECT coalesce(r.bucket_start, n.bucket_start)::INTEGER AS bucket_start,
+             coalesce(new_rows, 0)::BIGINT AS new_rows, coalesce(new_pairs, 0)::BIGINT AS new_pairs
+      FROM r FULL JOIN n ON r.bucket_start = n.bucket_start)
+SELECT *, sum(new_pairs) OVER (ORDER BY bucket_start)::BIGINT AS total_pairs FROM j"""

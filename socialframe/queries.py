@@ -424,3 +424,11 @@ def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return activity.top_visitors(t.people, t.accesses, k=10)
+
+
+def weekly_page_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_page_trend(load(spark, data_dir).accesses)
+
+
+def friendship_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return friends.friendship_growth(load(spark, data_dir).friendships)
