@@ -57,6 +57,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def partitioned(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` and kept (memory and disk) for repeated joins.
+
+    Iterative jobs join a table that never changes with a small, changing
+    one every round; with the static side laid out once, a round shuffles
+    only the small side. Cached blocks that are lost are recomputed from the
+    table's own short lineage. Call ``unpersist()`` when the loop is done.
+    """
+    from pyspark import StorageLevel
+
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def oriented_by_degree(pairs: DataFrame) -> DataFrame:
     """Each simple edge directed from its lower-ranked to its higher-ranked end.
 
@@ -143,19 +157,23 @@ def bfs_hops(adj: DataFrame, source: int, max_hops: int | None = None) -> DataFr
     spark = adj.sparkSession
     visited = checkpointed(spark.range(1).select(F.lit(source).cast("bigint").alias("node"),
                                                  F.lit(0).alias("hops")))
-    frontier = visited.select("node")
-    hop = 0
-    while max_hops is None or hop < max_hops:
-        hop += 1
-        nxt = (frontier.join(adj.select(F.col("src").alias("node"), "dst"), "node")
-               .select(F.col("dst").alias("node")).distinct()
-               .join(visited.select("node"), "node", "left_anti"))
-        nxt = checkpointed(nxt)
-        if nxt.isEmpty():
-            break
-        visited = checkpointed(visited.unionByName(nxt.select("node", F.lit(hop).alias("hops"))))
-        frontier = nxt
-    return visited
+    by_src = partitioned(adj.select(F.col("src").alias("node"), "dst"), "node")
+    try:
+        frontier = visited.select("node")
+        hop = 0
+        while max_hops is None or hop < max_hops:
+            hop += 1
+            nxt = (frontier.join(by_src, "node")
+                   .select(F.col("dst").alias("node")).distinct()
+                   .join(visited.select("node"), "node", "left_anti"))
+            nxt = checkpointed(nxt)
+            if nxt.isEmpty():
+                break
+            visited = checkpointed(visited.unionByName(nxt.select("node", F.lit(hop).alias("hops"))))
+            frontier = nxt
+        return visited
+    finally:
+        by_src.unpersist()
 
 
 def k_core(adj: DataFrame, k: int) -> DataFrame:
@@ -180,14 +198,18 @@ def label_propagation(adj: DataFrame, node_ids: DataFrame, rounds: int = 5) -> D
     Label counts are partially aggregated per (node, label) before shuffling.
     """
     labels = checkpointed(node_ids.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(rounds):
-        seen = (adj.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
-                .groupBy(F.col("src").alias("node"), "label").agg(F.count(F.lit(1)).alias("n")))
-        best = seen.groupBy("node").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "label")).alias("b"))
-        labels = checkpointed(
-            labels.join(best, "node", "left")
-            .select("node", F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
-    return labels
+    by_dst = partitioned(adj.select("src", "dst"), "dst")
+    try:
+        for _ in range(rounds):
+            seen = (by_dst.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
+                    .groupBy(F.col("src").alias("node"), "label").agg(F.count(F.lit(1)).alias("n")))
+            best = seen.groupBy("node").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "label")).alias("b"))
+            labels = checkpointed(
+                labels.join(best, "node", "left")
+                .select("node", F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
+        return labels
+    finally:
+        by_dst.unpersist()
 
 
 def two_step_paths(adj: DataFrame, bucket_size: int = 5000) -> DataFrame:
