@@ -212,8 +212,11 @@ def label_propagation(adj: DataFrame, node_ids: DataFrame, rounds: int = 5) -> D
         by_dst.unpersist()
 
 
-def two_step_paths(adj: DataFrame, bucket_size: int = 5000) -> DataFrame:
-    """Every path ``a - m - b`` (``a != b``) through a middle member ``m`` of ``adj``.
+def two_step_paths(adj: DataFrame, bucket_size: int = 5000, ordered: bool = False) -> DataFrame:
+    """Every path ``a - m - b`` (``a != b``, or ``a < b`` when ``ordered``) through a middle member ``m``.
+
+    ``ordered`` keeps one of the two mirror images of each path, which halves
+    the rows when the caller only needs unordered pairs.
 
     A member with d friends yields d^2 paths, and its friend list is small
     enough that adaptive skew handling (which looks at input sizes) would
@@ -231,4 +234,5 @@ def two_step_paths(adj: DataFrame, bucket_size: int = 5000) -> DataFrame:
                         F.pmod(F.xxhash64("x"), F.col("_k")).cast("int").alias("_b"))
     right = sides.select("m", F.col("x").alias("b"),
                          F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_b"))
-    return left.join(right, ["m", "_b"]).where(F.col("a") != F.col("b")).select("m", "a", "b")
+    keep = F.col("a") < F.col("b") if ordered else F.col("a") != F.col("b")
+    return left.join(right, ["m", "_b"]).where(keep).select("m", "a", "b")

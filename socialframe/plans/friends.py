@@ -88,7 +88,8 @@ def friendless_people(people: DataFrame, friendships: DataFrame) -> DataFrame:
 
 FRIENDLESS_PEOPLE_SQL = f"""WITH {PROFILES_CTE}
 SELECT person_id, name FROM profiles p
-WHERE NOT EXISTS (SELECT 1 FROM friendships f WHERE f.person_a = p.person_id OR f.person_b = p.person_id)"""
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT person_a AS id FROM friendships UNION ALL SELECT person_b FROM friendships) e
+                  WHERE e.id = p.person_id)"""
 
 
 def friend_counts_undirected(people: DataFrame, friendships: DataFrame) -> DataFrame:
@@ -232,13 +233,17 @@ def friend_of_friend_suggestions(friendships: DataFrame, k: int = 10) -> DataFra
     ``row_number() <= k`` gets a partial ``WindowGroupLimit`` before the
     final per-id shuffle.
     """
-    adj = G.checkpointed(G.adjacency(friendships))  # used three times: build it once
-    paths = G.two_step_paths(adj).select(F.col("a").alias("person_id"), F.col("b").alias("suggested_id"))
-    mutual = paths.groupBy("person_id", "suggested_id").agg(F.count(F.lit(1)).alias("mutual_friends"))
-    fresh = mutual.join(adj.select(F.col("src").alias("person_id"), F.col("dst").alias("suggested_id")),
-                        ["person_id", "suggested_id"], "left_anti")
+    adj = G.checkpointed(G.adjacency(friendships))
+    # Count each unordered pair once (a < b), drop linked pairs, then mirror.
+    paths = G.two_step_paths(adj, ordered=True)
+    mutual = paths.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual_friends"))
+    linked = adj.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    fresh = mutual.join(linked, ["a", "b"], "left_anti")
+    both = fresh.select(F.col("a").alias("person_id"), F.col("b").alias("suggested_id"), "mutual_friends") \
+        .unionByName(fresh.select(F.col("b").alias("person_id"), F.col("a").alias("suggested_id"),
+                                  "mutual_friends"))
     w = Window.partitionBy("person_id").orderBy(F.col("mutual_friends").desc(), F.col("suggested_id").asc())
-    return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("person_id", F.col("rank").cast("int"), "suggested_id", "mutual_friends"))
 
 
