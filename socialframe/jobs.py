@@ -2,12 +2,12 @@
 
 Each job takes its input paths (files or folders of headerless or headed
 comma-separated text, read by position with the declared schemas) and an
-output folder. Run with ``spark-submit -m``-style invocation, for example::
+output folder. For example::
 
-    spark-submit --py-files socialframe.zip -m socialframe.jobs top-pages \\
+    spark-submit --py-files socialframe.zip socialframe/jobs.py top-pages \\
         --people in/people --accesses in/accesses --out out/top_pages
 
-or ``python -m socialframe.jobs <job> --help`` for a local session.
+or ``python -m socialframe <job> --help`` for a local session.
 """
 
 from __future__ import annotations
