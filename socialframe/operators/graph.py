@@ -36,10 +36,15 @@ def undirected_pairs(friendships: DataFrame) -> DataFrame:
 
 
 def adjacency(friendships: DataFrame) -> DataFrame:
-    """Both orientations of every simple edge: ``(src, dst)`` for each friend ``dst`` of ``src``."""
-    pairs = undirected_pairs(friendships)
-    return pairs.select(F.col("u").alias("src"), F.col("v").alias("dst")).unionByName(
-        pairs.select(F.col("v").alias("src"), F.col("u").alias("dst")))
+    """Both orientations of every simple edge: ``(src, dst)`` for each friend ``dst`` of ``src``.
+
+    Each row yields both orientations from one scan, and one distinct
+    (partially applied per task) removes repeats.
+    """
+    both = friendships.where(F.col("person_a") != F.col("person_b")).select(F.explode(F.array(
+        F.struct(F.col("person_a").alias("src"), F.col("person_b").alias("dst")),
+        F.struct(F.col("person_b").alias("src"), F.col("person_a").alias("dst")))).alias("e"))
+    return both.select("e.src", "e.dst").distinct()
 
 
 def nodes(friendships: DataFrame) -> DataFrame:
