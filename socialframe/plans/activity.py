@@ -410,18 +410,21 @@ def visit_sessions(accesses: DataFrame, gap_minutes: int = 30) -> DataFrame:
     prev = F.lag("access_time").over(w)
     local = rows.withColumn("_new", F.when(prev.isNull() | (F.col("access_time") > prev + gap), 1).otherwise(0)) \
         .withColumn("_local", F.sum("_new").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = local.groupBy("by_who", "_bucket", "_local").agg(
-        F.min("access_time").alias("_start"), F.max("access_time").alias("_end"))
+    # Reduce rows to (piece, page) once; pieces and the final counts both come from it.
+    piece_pages = local.groupBy("by_who", "_bucket", "_local", "what_page").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("access_time").alias("_first"), F.max("access_time").alias("_last"))
+    pieces = piece_pages.groupBy("by_who", "_bucket", "_local").agg(
+        F.min("_first").alias("_start"), F.max("_last").alias("_end"))
     ws = Window.partitionBy("by_who").orderBy("_start", "_bucket", "_local")
     prev_end = F.max("_end").over(ws.rowsBetween(Window.unboundedPreceding, -1))
     stitched = pieces.withColumn("_cut", F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap), 1)
                                  .otherwise(0)) \
         .withColumn("_sid", F.sum("_cut").over(ws.rowsBetween(Window.unboundedPreceding, 0))) \
         .select("by_who", "_bucket", "_local", "_sid")
-    return (local.join(stitched, ["by_who", "_bucket", "_local"])
+    return (piece_pages.join(stitched, ["by_who", "_bucket", "_local"])
             .groupBy("by_who", "_sid")
-            .agg(F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_visits"), F.count_distinct("what_page").alias("n_pages"))
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_n").cast("bigint").alias("n_visits"), F.count_distinct("what_page").alias("n_pages"))
             .drop("_sid"))
 
 
