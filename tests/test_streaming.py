@@ -67,3 +67,18 @@ def test_landed_files_once_across_restarts(spark, data_root, scratch):
     rejects = L.read_rejects(spark, f"{scratch}/rejects").select("file_name", "line_no").collect()
     assert len(rejects) == ingest.landing_rejects(load(spark, data_dir).landing_lines) \
         .where(F.col("feed") == "accesses").count()
+
+
+def test_views_run_on_the_recommended_state_store(spark, data_root, scratch):
+    from socialframe.session import RECOMMENDED_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        data_dir = f"{data_root}/sf0.001"
+        S.run_last_seen(S.access_stream(spark, data_dir, glob="accesses.parquet"), f"{scratch}/seen", f"{scratch}/cp")
+    finally:
+        spark.conf.set(key, before)
+    assert oracle.spark_rows(S.read_last_seen(spark, f"{scratch}/seen")) == \
+        oracle.sql_rows(data_dir, S.STREAM_LAST_SEEN_SQL)
