@@ -27,10 +27,11 @@ def byte_class(letters_only: bool) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _values() -> np.ndarray:
-    """A fixed random number for each byte; capitals A-Z count as small letters."""
+def byte_values(any_case: bool) -> np.ndarray:
+    """A fixed random number for each byte; in ``any_case``, A-Z count as small letters."""
     v = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-    v[65:91] = v[97:123]
+    if any_case:
+        v[65:91] = v[97:123]
     return v
 
 
@@ -117,4 +118,4 @@ def hashed_words(texts: pa.Array, is_word: np.ndarray) -> Iterator[Words]:
         edge[offsets] = True  # words end where texts do
         start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
         end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-        yield Words(i, range_hashes(_values()[d], start, end), np.searchsorted(start, offsets), start, d, offsets)
+        yield Words(i, range_hashes(byte_values(any_case=True)[d], start, end), np.searchsorted(start, offsets), start, d, offsets)
