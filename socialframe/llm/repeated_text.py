@@ -28,7 +28,7 @@ from socialframe.llm.wordhash import byte_values, pieces, range_hashes, text_buf
 
 LENGTH, ANCHOR = 400, 64
 #: Windows in a block, and in a range of hashes, about.
-BLOCK_WINDOWS, RANGE_WINDOWS = 2_000_000, 2_000_000
+BLOCK_WINDOWS, RANGE_WINDOWS = 1_000_000, 1_000_000
 
 
 def _sliding(x: np.ndarray, width: int, pick: np.ufunc, beyond: int) -> np.ndarray:

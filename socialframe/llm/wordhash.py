@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in pieces of about so many bytes; a longer text is a piece by itself.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C17
 
 
