@@ -28,7 +28,7 @@ from socialframe.llm.packing import KEY_BITS, key_ranges, pack, unpack
 from socialframe.llm.wordhash import byte_class, hashed_words, mixed
 
 #: Words in a block, and n-grams of all blocks in a range of hashes, about.
-BLOCK_WORDS, RANGE_WORDS = 3_000_000, 2_000_000
+BLOCK_WORDS, RANGE_WORDS = 1_500_000, 1_000_000
 #: Counts up to this one have their own Good-Turing estimate; larger ones lose as much as it does.
 LARGEST = 5
 #: Hash values of the marks before the first and behind the last word.
