@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialframe.llm.common import join_measured, saved
+
 #: Fields of a record's header line by version; the URL comes first and may hold blanks.
 ARC_FIELDS = {
     b"1": ("url", "ip", "date", "mime", "length"),
@@ -84,11 +86,12 @@ def with_revisits(records: DataFrame, latest: str, least_bytes: int = 1000) -> D
     """Of responses with equal payloads of ``least_bytes`` or more, all but that with the largest ``latest`` become revisits.
 
     ``refers_to`` is the id of the record that keeps the payload, else null.
+    ``records`` is used twice: give a written table.
     """
     large = (F.col("type") == "response") & (F.length("payload") >= least_bytes)
     first = (records.where(large).groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(latest, "id")).alias("kept"))
              .where("n > 1").select("digest", F.col("kept.id").alias("kept")))
-    joined = records.join(first, "digest", "left")
+    joined = join_measured(records, saved(first, "revisits"), "digest", "left", rows=300_000)
     again = large & F.col("kept").isNotNull() & (F.col("kept") != F.col("id"))
     return joined.withColumns({"refers_to": F.when(again, F.col("kept")), "type": F.when(again, "revisit").otherwise(F.col("type"))}) \
         .drop("kept")
