@@ -12,13 +12,16 @@ def text_or_empty(col) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def csv_line(columns: list[tuple[str, str]], time_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """A record as one comma-separated line; ``columns`` pairs each name with its Spark type name."""
+def csv_line(columns: list[tuple[str, str]]) -> Column:
+    """A record as one comma-separated line; ``columns`` pairs each name with its Spark type name.
+
+    Times are written as ``yyyy-MM-dd HH:mm:ss``, whatever the session's zone.
+    """
     fields = []
     for name, kind in columns:
         c = F.col(name)
         if kind.startswith("timestamp"):
-            text = F.date_format(c, time_format)
+            text = F.substring(c.cast("string"), 1, 19)
         else:
             text = c.cast("string")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -40,4 +40,4 @@ def age_days(ts_col: str, as_of) -> Column:
 
     30 hours in the future gives -1; calendar dates play no part (unlike ``datediff``).
     """
-    return F.timestamp_diff("DAY", F.col(ts_col), ts_literal(as_of)).cast("bigint")
+    return F.extract(F.lit("DAY"), ts_literal(as_of) - F.col(ts_col)).cast("bigint")

@@ -141,9 +141,10 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         small = checkpointed(small)
         rounds += 1
         if _same_edges(small, edges):
-            edges = small
             break
         edges = small
+    else:
+        raise RuntimeError(f"connected components have not converged after {max_rounds} rounds")
     log.info("connected components converged after %d rounds", rounds)
     labels = edges.groupBy(F.col("x").alias("node")).agg(F.min("y").alias("component"))
     every = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()

@@ -35,7 +35,7 @@ def top_pages(people: DataFrame, accesses: DataFrame, k: int = 10) -> DataFrame:
                .orderBy(F.col("visits").desc(), F.col("what_page").asc())
                .limit(k)
                .withColumnRenamed("what_page", "person_id"))
-    owners = profiles(semi_join(people, F.broadcast(winners), "person_id"))
+    owners = profiles(semi_join(people, F.broadcast(winners), "person_id"), "name", "nationality")
     return (winners.join(F.broadcast(owners.select("person_id", "name", "nationality")),
                          "person_id", "left")
             .select("person_id", "name", "nationality", "visits"))
@@ -55,7 +55,7 @@ def top_pages_per_country(people: DataFrame, accesses: DataFrame, k: int = 10) -
     before the shuffle, so each country's task receives at most ``k`` rows
     per input partition however large the country is.
     """
-    codes = profiles(people).where(F.col("country_code").isNotNull()) \
+    codes = profiles(people, "country_code").where(F.col("country_code").isNotNull()) \
         .select(F.col("person_id").alias("what_page"), "country_code")
     visits = _ranked_pages(accesses).join(codes, "what_page")
     w = Window.partitionBy("country_code").orderBy(F.col("visits").desc(), F.col("what_page").asc())
@@ -80,7 +80,7 @@ def country_visit_matrix(people: DataFrame, accesses: DataFrame) -> DataFrame:
     row per country for each page, and only then are page countries attached.
     No join ever sees one row per raw access, so a hot page cannot skew it.
     """
-    codes = profiles(people).where(F.col("country_code").isNotNull()) \
+    codes = profiles(people, "country_code").where(F.col("country_code").isNotNull()) \
         .select("person_id", "country_code")
     pairs = (accesses.where(F.col("by_who").isNotNull())
              .groupBy("by_who", "what_page").agg(F.count(F.lit(1)).alias("n")))
@@ -110,7 +110,7 @@ def visit_summary(people: DataFrame, accesses: DataFrame, distinct_on: str = "wh
               .groupBy("by_who")
               .agg(F.count_distinct(distinct_on).alias("n_distinct"),
                    F.count(F.lit(1)).alias("total_visits")))
-    return left_join_counts(profiles(people).select("person_id", "name"), counts, "by_who",
+    return left_join_counts(profiles(people, "name"), counts, "by_who",
                             ["n_distinct", "total_visits"])
 
 
@@ -159,7 +159,7 @@ def connected_non_visitors(people: DataFrame, friendships: DataFrame, accesses:
     """
     has_edge = distinct_keys(friendships, "person_a")
     visitors = distinct_keys(accesses, "by_who")
-    named = profiles(people).select("person_id", "name")
+    named = profiles(people, "name")
     return anti_join(semi_join(named, has_edge, "person_a"), visitors, "by_who")
 
 
@@ -186,7 +186,7 @@ def inactive_people(people: DataFrame, accesses: DataFrame, as_of=None, days: in
     distinct recent visitors are shuffled for the anti join.
     """
     recent = distinct_keys(recent_accesses(accesses, as_of, days), "by_who")
-    return anti_join(profiles(people).select("person_id", "name"), recent, "by_who")
+    return anti_join(profiles(people, "name"), recent, "by_who")
 
 
 INACTIVE_PEOPLE_SQL = f"""WITH {PROFILES_CTE}
@@ -335,7 +335,7 @@ def sampled_accesses(accesses: DataFrame, fraction: float = 0.01, seed: int = 42
 
     cols = ["access_id", "by_who", "what_page", "access_type", "access_time"]
     try:
-        h = F.xxhash64(F.lit(int(seed)), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        h = F.xxhash64(F.lit(int(seed)), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
         hashed = accesses.select("*", h.alias("_u"))
     except AnalysisException:
         return accesses.sample(withReplacement=False, fraction=float(fraction), seed=int(seed)).select(*cols)
@@ -385,10 +385,16 @@ def approx_visits_quantiles(accesses: DataFrame, quantiles=(0.5, 0.9, 0.99),
 
 
 def approx_heavy_pages(accesses: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Pages with at least ``phi`` of all visits, found with bounded memory per task."""
-    from socialframe.operators.sketches import heavy_hitters
+    """Pages with at least ``phi`` of all visits, with approximate counts, in one scan.
 
-    return heavy_hitters(accesses, "what_page", phi, eps)
+    A mergeable sketch keeps a bounded number of pages per task; counts are
+    off by at most ``eps`` of all visits, and no page under ``phi - eps`` is returned.
+    """
+    tracked = int(8 / eps)  # the sketch's error is 3.5 of all rows over the pages tracked, with room to spare
+    top = accesses.agg(F.count(F.lit(1)).alias("n"),
+                       F.expr(f"approx_top_k(what_page, {int(1 / (phi - eps)) + 1}, {tracked})").alias("top"))
+    return (top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(phi - eps / 2) * F.col("n"))
+            .select(F.col("t.item").alias("what_page"), F.col("t.count").alias("visits_est")))
 
 
 def visit_sessions(accesses: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -405,7 +411,9 @@ def visit_sessions(accesses: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     rows = (accesses.where(F.col("by_who").isNotNull() & F.col("access_time").isNotNull())
             .select("by_who", "what_page", "access_time",
-                    F.date_trunc("hour", "access_time").alias("_bucket")))
+                    F.date_trunc("hour", "access_time").alias("_bucket"))
+            # True for all of them, but the join below asks for it, and so both its sides stay the same scan.
+            .where(F.col("_bucket").isNotNull()))
     w = Window.partitionBy("by_who", "_bucket").orderBy("access_time")
     prev = F.lag("access_time").over(w)
     local = rows.withColumn("_new", F.when(prev.isNull() | (F.col("access_time") > prev + gap), 1).otherwise(0)) \
@@ -488,7 +496,7 @@ def top_visitors(people: DataFrame, accesses: DataFrame, k: int = 10) -> DataFra
     winners = (count_by(accesses.where(F.col("by_who").isNotNull()), "by_who", "visits")
                .orderBy(F.col("visits").desc(), F.col("by_who").asc()).limit(k)
                .withColumnRenamed("by_who", "person_id"))
-    named = profiles(semi_join(people, F.broadcast(winners), "person_id")).select("person_id", "name")
+    named = profiles(semi_join(people, F.broadcast(winners), "person_id"), "name")
     return winners.join(F.broadcast(named), "person_id", "left").select("person_id", "name", "visits")
 
 

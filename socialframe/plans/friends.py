@@ -20,7 +20,7 @@ from socialframe.plans.sqlparts import ADJACENCY_CTE, DEGREES_CTE, PROFILES_CTE
 def friend_counts(people: DataFrame, friendships: DataFrame) -> DataFrame:
     """Per member, the friendship rows where they stand on side A (every row counts)."""
     counts = count_by(friendships, "person_a", "n_friends")
-    return left_join_counts(profiles(people).select("person_id", "name"), counts, "person_a", ["n_friends"])
+    return left_join_counts(profiles(people, "name"), counts, "person_a", ["n_friends"])
 
 
 FRIEND_COUNTS_SQL = f"""WITH {PROFILES_CTE}
@@ -83,7 +83,7 @@ SELECT person_id, degree FROM degrees WHERE degree > (SELECT avg(degree) FROM de
 
 def friendless_people(people: DataFrame, friendships: DataFrame) -> DataFrame:
     """Members in no friendship row on either side."""
-    return anti_join(profiles(people).select("person_id", "name"), G.nodes(friendships), "person_id")
+    return anti_join(profiles(people, "name"), G.nodes(friendships), "person_id")
 
 
 FRIENDLESS_PEOPLE_SQL = f"""WITH {PROFILES_CTE}
@@ -95,7 +95,7 @@ WHERE NOT EXISTS (SELECT 1 FROM (SELECT person_a AS id FROM friendships UNION AL
 def friend_counts_undirected(people: DataFrame, friendships: DataFrame) -> DataFrame:
     """Per member, the distinct other ids linked to them in either orientation."""
     counts = count_by(G.adjacency(friendships), "src", "n_friends")
-    return left_join_counts(profiles(people).select("person_id", "name"), counts, "src", ["n_friends"])
+    return left_join_counts(profiles(people, "name"), counts, "src", ["n_friends"])
 
 
 FRIEND_COUNTS_UNDIRECTED_SQL = f"""WITH {PROFILES_CTE}, {ADJACENCY_CTE}
@@ -118,7 +118,7 @@ def friends_never_visited(people: DataFrame, friendships: DataFrame, accesses: D
         .select("person_a").distinct()
     n_declared = declared.groupBy(F.col("person_a").alias("person_id")) \
         .agg(F.count(F.lit(1)).alias("n_declared"))
-    named = profiles(people).select("person_id", "name")
+    named = profiles(people, "name")
     return anti_join(named.join(n_declared, "person_id"), visited_a_friend, "person_a")
 
 

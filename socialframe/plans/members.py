@@ -34,7 +34,7 @@ DEDUPE_PEOPLE_SQL = f"WITH {PROFILES_CTE} SELECT * FROM profiles"
 
 def people_per_country(people: DataFrame) -> DataFrame:
     """Members per country code of their profile; a null code is its own group."""
-    return (profiles(people).groupBy("country_code")
+    return (profiles(people, "country_code").groupBy("country_code")
             .agg(F.count(F.lit(1)).alias("n_people")))
 
 
@@ -44,7 +44,7 @@ SELECT country_code, count(*)::BIGINT AS n_people FROM profiles GROUP BY country
 
 def people_per_nationality(people: DataFrame) -> DataFrame:
     """Members per nationality of their profile, spelled exactly as written."""
-    return (profiles(people).groupBy("nationality")
+    return (profiles(people, "nationality").groupBy("nationality")
             .agg(F.count(F.lit(1)).alias("n_people")))
 
 

@@ -91,7 +91,7 @@ def nationality_code_mismatches(people: DataFrame, countries: DataFrame) -> Data
         return F.lower(F.trim(F.regexp_replace(c, " +", " ")))
 
     words = countries.select("country_code", F.col("nationality").alias("expected_nationality"))
-    return (profiles(people).where(F.col("country_code").isNotNull() & F.col("nationality").isNotNull())
+    return (profiles(people, "nationality", "country_code").where(F.col("country_code").isNotNull() & F.col("nationality").isNotNull())
             .join(F.broadcast(words), "country_code")
             .where(F.col("nationality") != F.col("expected_nationality"))
             .select("person_id", "country_code", "nationality", "expected_nationality",

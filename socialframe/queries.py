@@ -400,11 +400,14 @@ def _cores(spark: SparkSession) -> int:
 
 
 def _run_stream(spark: SparkSession, data_dir: str, name: str):
-    from socialframe.session import scratch_path
+    from socialframe.session import is_folder, scratch_path
     from socialframe.streaming import access_stream as S
 
     base = scratch_path(spark, name)
-    return S, S.access_stream(spark, data_dir, glob="accesses.parquet"), base
+    table = f"{data_dir.rstrip('/')}/accesses.parquet"
+    # A table of many files is a folder; a single file is found by its name in the folder it is in.
+    stream = S.access_stream(spark, table) if is_folder(spark, table) else S.access_stream(spark, data_dir, glob="accesses.parquet")
+    return S, stream, base
 
 
 def stream_page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

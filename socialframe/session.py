@@ -67,3 +67,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark)}/socialframe-{name}-{uuid.uuid4().hex}"
+
+
+def _storage(spark: SparkSession, path: str):
+    """Spark's file system for ``path``, and the path as it wants it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in any storage that Spark reads."""
+    storage, found = _storage(spark, path)
+    return storage.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    storage, found = _storage(spark, path)
+    return storage.exists(found) and storage.getFileStatus(found).isDirectory()

@@ -152,7 +152,7 @@ def read_daily_active_visitors(spark: SparkSession, table: str) -> DataFrame:
 def inactive_from_last_seen(people: DataFrame, seen: DataFrame, as_of, days: int = 90) -> DataFrame:
     """Members whose last access (kept current by ``run_last_seen``) is not recent at ``as_of``."""
     recent = seen.where(is_recent("last_seen", as_of, days)).select(F.col("by_who").alias("person_id"))
-    return profiles(people).select("person_id", "name").join(recent, "person_id", "left_anti")
+    return profiles(people, "name").join(recent, "person_id", "left_anti")
 
 
 # The final state of each view as SQL (DuckDB dialect), used by the tests.
