@@ -8,7 +8,9 @@ their lineage with reliable checkpoints in the cluster's checkpoint folder.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,18 +64,41 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def partitioned(df: DataFrame, key: str) -> DataFrame:
+@dataclass(frozen=True)
+class LaidOut:
+    """A table kept hash-partitioned for repeated joins on ``key``; see ``partitioned``."""
+
+    rows: DataFrame
+    slots: DataFrame
+    key: str
+
+    def join(self, small: DataFrame) -> DataFrame:
+        """The rows joined to ``small`` on the key; only ``small`` is shuffled."""
+        every = F.sequence(F.lit(0), F.coalesce("_slots", F.lit(1)) - 1)
+        dealt = small.join(self.slots, self.key, "left").select(*small.columns, F.explode(every).alias("_slot"))
+        return self.rows.join(dealt, [self.key, "_slot"]).drop("_slot")
+
+    def unpersist(self) -> None:
+        self.rows.unpersist()
+
+
+def partitioned(df: DataFrame, key: str, partitions: int | None = None, bucket_size: int = 5000) -> LaidOut:
     """``df`` hash-partitioned on ``key`` and kept (memory and disk) for repeated joins.
 
     Iterative jobs join a table that never changes with a small, changing
     one every round; with the static side laid out once, a round shuffles
-    only the small side. Cached blocks that are lost are recomputed from the
-    table's own short lineage. Call ``unpersist()`` when the loop is done.
+    only the small side. Adaptive execution can't split a kept table, so the
+    rows of a key with more than ``bucket_size`` are dealt to several slots,
+    and the small side's row for that key goes to each of them. Cached blocks
+    that are lost are recomputed from the table's own short lineage. Call
+    ``unpersist()`` when the loop is done.
     """
-    from pyspark import StorageLevel
-
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = checkpointed(df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / bucket_size).cast("int").alias("_slots"))
+                         .where("_slots > 1"))
+    own = F.pmod(F.xxhash64(*[c for c in df.columns if c != key]), F.coalesce("_slots", F.lit(1))).cast("int")
+    rows = df.join(slots, key, "left").select(*df.columns, own.alias("_slot"))
+    return LaidOut(rows.repartition(parts, key, "_slot").persist(StorageLevel.MEMORY_AND_DISK), slots, key)
 
 
 def oriented_by_degree(pairs: DataFrame) -> DataFrame:
@@ -169,7 +194,7 @@ def bfs_hops(adj: DataFrame, source: int, max_hops: int | None = None) -> DataFr
         hop = 0
         while max_hops is None or hop < max_hops:
             hop += 1
-            nxt = (frontier.join(by_src, "node")
+            nxt = (by_src.join(frontier)
                    .select(F.col("dst").alias("node")).distinct()
                    .join(visited.select("node"), "node", "left_anti"))
             nxt = checkpointed(nxt)
@@ -207,7 +232,7 @@ def label_propagation(adj: DataFrame, node_ids: DataFrame, rounds: int = 5) -> D
     by_dst = partitioned(adj.select("src", "dst"), "dst")
     try:
         for _ in range(rounds):
-            seen = (by_dst.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
+            seen = (by_dst.join(labels.select(F.col("node").alias("dst"), "label"))
                     .groupBy(F.col("src").alias("node"), "label").agg(F.count(F.lit(1)).alias("n")))
             best = seen.groupBy("node").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "label")).alias("b"))
             labels = checkpointed(
@@ -226,19 +251,18 @@ def two_step_paths(adj: DataFrame, bucket_size: int = 5000, ordered: bool = Fals
 
     A member with d friends yields d^2 paths, and its friend list is small
     enough that adaptive skew handling (which looks at input sizes) would
-    leave all d^2 to one task. So each middle member's friends on one side
-    are split into ceil(d / bucket_size) buckets by a hash of the friend, and
-    only that member's list on the other side is replicated per bucket: every
-    task then produces at most about ``bucket_size * d`` paths, and the extra
-    rows are 1 / bucket_size of the output.
+    leave all d^2 to one task. So each middle member's friends are split into
+    k = ceil(d / bucket_size) buckets by a hash of the friend, and each pair
+    of buckets is joined by itself: no key yields more than about
+    ``bucket_size ** 2`` paths, and the copies of the lists that this takes
+    are 2 / bucket_size of the output.
     """
     deg = adj.groupBy(F.col("src").alias("m")).agg(F.count(F.lit(1)).alias("_d"))
     n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(bucket_size))).cast("int")
-    sides = adj.select(F.col("src").alias("m"), F.col("dst").alias("x")).join(deg, "m") \
-        .withColumn("_k", n_buckets)
-    left = sides.select("m", F.col("x").alias("a"),
-                        F.pmod(F.xxhash64("x"), F.col("_k")).cast("int").alias("_b"))
-    right = sides.select("m", F.col("x").alias("b"),
-                         F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_b"))
+    sides = (adj.select(F.col("src").alias("m"), F.col("dst").alias("x")).join(deg, "m").withColumn("_k", n_buckets)
+             .withColumn("_own", F.pmod(F.xxhash64("x"), F.col("_k")).cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    left = sides.select("m", F.col("x").alias("a"), F.col("_own").alias("_i"), every.alias("_j"))
+    right = sides.select("m", F.col("x").alias("b"), every.alias("_i"), F.col("_own").alias("_j"))
     keep = F.col("a") < F.col("b") if ordered else F.col("a") != F.col("b")
-    return left.join(right, ["m", "_b"]).where(keep).select("m", "a", "b")
+    return left.join(right, ["m", "_i", "_j"]).where(keep).select("m", "a", "b")

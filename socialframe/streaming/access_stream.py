@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from socialframe import schemas
 from socialframe.functions.time import is_recent
 from socialframe.operators.profiles import profiles
+from socialframe.session import exists
 from socialframe.streaming import tables as T
 
 
@@ -121,15 +122,44 @@ ACCESS_COLUMNS = [f.name for f in schemas.ACCESSES.fields]
 ACCESS_DDL = "access_id bigint, by_who bigint, what_page bigint, access_type string, access_time timestamp_ntz"
 
 
+CLEAN_LOG_DDL = f"{ACCESS_DDL}, batch_id bigint, day date"
+
+
+def clean_log_writer(table: str):
+    """A ``foreachBatch`` function appending the distinct rows of a batch that the clean log lacks.
+
+    The log is stored by day of access, and all copies of a row have the same
+    day, so a batch is compared with the days it touches and the stream keeps
+    no state. A replayed batch is compared only with the batches before it.
+    """
+    number = F.coalesce(F.unix_date("day"), F.lit(-2**31))  # rows without a time have a day of their own
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*ACCESS_COLUMNS, F.to_date("access_time").alias("day")).distinct()
+        if exists(batch.sparkSession, table):
+            # The calendar bounds the number of days.
+            days = [r[0] for r in fresh.select(number).distinct().collect()]
+            earlier = batch.sparkSession.read.schema(CLEAN_LOG_DDL).parquet(table) \
+                .where((F.col("batch_id") < batch_id) & number.isin(days))
+            same = [fresh[c].eqNullSafe(earlier[c]) for c in ACCESS_COLUMNS]
+            fresh = fresh.join(earlier, same, "left_anti")
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day") \
+            .parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+
+    return write
+
+
 def run_dedupe(stream: DataFrame, table: str, checkpoint: str,
                state_partitions: int | None = None) -> None:
     """Append the first copy of every distinct row to a clean log (nulls equal to nulls)."""
-    T.run_available(stream.dropDuplicates(ACCESS_COLUMNS), T.batch_writer(table), checkpoint, output_mode="append",
+    T.run_available(stream, clean_log_writer(table), checkpoint, output_mode="append",
                     state_partitions=state_partitions)
 
 
 def read_dedupe(spark: SparkSession, table: str) -> DataFrame:
-    return T.read_all(spark, table, ACCESS_COLUMNS, ACCESS_DDL)
+    if not exists(spark, table):
+        return spark.createDataFrame([], ACCESS_DDL)
+    return spark.read.schema(CLEAN_LOG_DDL).parquet(table).select(*ACCESS_COLUMNS)
 
 
 def daily_active_visitors(stream: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from socialframe import queries
 from socialframe.plans import network
@@ -75,3 +76,26 @@ def test_two_step_paths_with_tiny_buckets(spark):
     for size in (2, 5000):
         got = sorted(tuple(r) for r in G.two_step_paths(adj, bucket_size=size).collect())
         assert got == want
+
+
+def test_hubs_are_spread_over_partitions(spark):
+    from socialframe.operators import graph as G
+
+    # a star: 1 is everyone's friend, and 2 has one more
+    adj = spark.createDataFrame([(1, i) for i in range(2, 402)] + [(2, 1), (2, 500)], "node bigint, dst bigint")
+    laid = G.partitioned(adj, "node", partitions=16, bucket_size=20)
+    try:
+        sizes = laid.rows.where("node = 1").groupBy(F.spark_partition_id()).count()
+        assert sizes.count() > 4
+        joined = laid.join(spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "node bigint, tag string"))
+        want = sorted([(1, i, "x") for i in range(2, 402)] + [(2, 1, "y"), (2, 500, "y")])
+        assert sorted(tuple(r) for r in joined.select("node", "dst", "tag").collect()) == want
+    finally:
+        laid.unpersist()
+
+
+def test_two_step_paths_of_a_star_are_dealt_in_small_pairs_of_buckets(spark):
+    from socialframe.operators import graph as G
+
+    adj = G.adjacency(spark.createDataFrame([(i, 1, i + 1, 1, "a") for i in range(1, 301)], schemas.FRIENDSHIPS))
+    assert G.two_step_paths(adj, bucket_size=30).count() == 300 * 299
