@@ -153,7 +153,7 @@ def job_stream(spark: SparkSession, a) -> None:
 
     stream = S.access_stream(spark, a.source, glob=a.glob, files_per_batch=a.files_per_batch)
     if a.view == "dedupe":
-        query, sink, mode = stream.dropDuplicates(S.ACCESS_COLUMNS), T.batch_writer(a.table), "append"
+        query, sink, mode = stream, S.clean_log_writer(a.table), "append"
     elif a.view == "top-pages":
         query, sink, mode = (S.page_visit_counts(stream),
                              S.topk_publisher(f"{a.table}/counts", f"{a.table}/top", a.k), "update")

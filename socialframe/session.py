@@ -85,3 +85,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder is at ``path``."""
     storage, found = _storage(spark, path)
     return storage.exists(found) and storage.getFileStatus(found).isDirectory()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``, in any storage that Spark reads."""
+    storage, found = _storage(spark, pattern)
+    return [s.getPath().toString() for s in storage.globStatus(found) or []]

@@ -9,6 +9,7 @@ from socialframe.plans import ingest
 from socialframe.sources.tables import load
 from socialframe.streaming import access_stream as S
 from socialframe.streaming import landing_stream as L
+from socialframe.streaming import tables as T
 from tests import oracle
 
 
@@ -32,11 +33,13 @@ def test_counts_survive_restarts(spark, data_root, scratch):
         _land(scratch, p)
         stream = S.access_stream(spark, f"{scratch}/in", files_per_batch=1)
         S.run_page_visit_counts(stream, f"{scratch}/counts", f"{scratch}/cp1")
+        T.compact(spark, f"{scratch}/counts", ["what_page"], ["visits"])
         S.run_top_pages(S.access_stream(spark, f"{scratch}/in", files_per_batch=1),
                         f"{scratch}/c2", f"{scratch}/top", f"{scratch}/cp2", k=5)
         S.run_dedupe(S.access_stream(spark, f"{scratch}/in"), f"{scratch}/dedupe", f"{scratch}/cp3")
     # a rerun with nothing new changes nothing
     S.run_page_visit_counts(S.access_stream(spark, f"{scratch}/in"), f"{scratch}/counts", f"{scratch}/cp1")
+    assert sorted(os.listdir(f"{scratch}/counts-snapshots")) == ["upto=0", "upto=1", "upto=2"]
     got = oracle.spark_rows(S.read_page_visit_counts(spark, f"{scratch}/counts"))
     assert got == oracle.sql_rows(data_dir, S.STREAM_PAGE_VISIT_COUNTS_SQL)
     top = [tuple(r) for r in S.read_top_pages(spark, f"{scratch}/top").orderBy("rank").collect()]
