@@ -1,70 +1,55 @@
 """Remove long passages that occur more than once anywhere in a corpus, byte for byte.
 
-Every byte covered by a 400-byte string that also starts somewhere else goes.
-Strings are compared by hash, in three steps that leave ever fewer of them:
-
-1. Of all 64-byte strings inside a 400-byte window, the one with the smallest
-   hash is its anchor. Equal windows have equal anchors, so a window with an
-   anchor that occurs only once is not repeated. One byte in 170 is an anchor.
-2. Runs of windows with shared anchors are cut out of the texts and kept in
-   blocks. Blocks send the distinct hashes of their windows to ranges of the
-   hash, which answer with those that occur twice or more.
-3. The runs of repeated windows are joined to the documents as spans.
+Every byte covered by a 400-byte string (a window) that also starts somewhere
+else goes. Repeats are found in a sorted array of suffixes. One suffix in
+about 170 is enough:
+
+1. Of all 64-byte strings inside a window, the one with the smallest hash is
+   its anchor. Equal windows have equal anchors at the same place. The windows
+   of one anchor follow each other and make up a patch of text.
+2. Patches that occur twice are repeated as a whole, and only one of them goes
+   on. Patches whose anchor occurs in no other patch have no repeated window.
+3. For the rest, tasks sort the suffixes that start at anchors and exchange
+   them as front-coded runs, which loser trees merge. Neighbours in the merged
+   order tell how far suffixes agree behind the anchor. Windows are equal if
+   they agree so far, and in what stands before the anchor.
+
+An anchor with very many patches is not merged in one task. Its patches are
+halved, and the halves start again at step 2 with the longer string that all
+their windows share in place of the anchor, down to single windows if need be.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialframe.llm.common import documents, join_measured, saved
-from socialframe.llm.packing import KEY_BITS, key_ranges, pack, unpack
-from socialframe.llm.wordhash import byte_values, pieces, range_hashes, text_buffer
+from socialframe.llm.packing import pack, unpack
+from socialframe.llm.suffix_merge import LoserTree, front_coded
+from socialframe.llm.wordhash import BASE, byte_values, mixed, pieces, range_hashes, text_buffer
 
 LENGTH, ANCHOR = 400, 64
-#: Windows in a block, and in a range of hashes, about.
-BLOCK_WINDOWS, RANGE_WINDOWS = 1_000_000, 1_000_000
+#: Suffixes in a run before it is cut by ranges, and in a range of the merge, about.
+RUN_SUFFIXES, RANGE_SUFFIXES = 50_000, 50_000
+#: Anchors with more distinct patches than this have them halved.
+MOST_PATCHES = 100_000
+#: A patch: where its anchor is, how far before that it starts, and its size; hashes of what its windows share and of all of it.
+PATCH = "row bigint, place bigint, before int, size int, core bigint, whole bigint"
 
 
-def _sliding(x: np.ndarray, width: int, pick: np.ufunc, beyond: int) -> np.ndarray:
-    """``pick`` over ``x[i:i + width]`` for each i, in linear time; behind the end stands ``beyond``."""
-    rows = np.full((len(x) + 2 * width - 1) // width * width, beyond, x.dtype)
+def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of ``x[i:i + width]`` for each i, in linear time."""
+    rows = np.full((len(x) + 2 * width - 1) // width * width, 2**64 - 1, np.uint64)
     rows[:len(x)] = x
     rows = rows.reshape(-1, width)
-    forward, back = pick.accumulate(rows, 1).ravel(), pick.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
-    return pick(back[:len(x)], forward[width - 1:width - 1 + len(x)])
-
-
-def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors in texts with offsets ``at``, and the anchor's hash for each window's first byte, else 0."""
-    window = np.zeros(len(data), bool)
-    for a, e in zip(at[:-1], at[1:]):
-        window[a:max(a, e - LENGTH + 1)] = True
-    if not window.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(data), np.uint64)
-    start = np.arange(len(data) - ANCHOR + 1)
-    h = range_hashes(byte_values(any_case=False)[data], start, start + ANCHOR) | np.uint64(1)
-    width = LENGTH - ANCHOR + 1
-    least = np.where(window[:len(h)], _sliding(h, width, np.minimum, 2**64 - 1), 0)
-    # An anchor is the least of some window that it is in: the greatest of their minima.
-    best = _sliding(least[::-1], width, np.maximum, 0)[::-1]
-    place = np.flatnonzero(best == h)
-    return place, h[place], np.r_[least, np.zeros(len(data) - len(h), np.uint64)]
-
-
-def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        data, at = text_buffer(b["text"])
-        rows = b["row"].to_numpy()
-        for i, j in pieces(at):
-            place, h, _ = anchors(data[at[i]:at[j]], at[i:j + 1] - at[i])
-            doc = np.searchsorted(at[i:j + 1] - at[i], place, "right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(rows[i + doc]), pa.array(h.view(np.int64))], ["row", "anchor"])
+    forward, back = np.minimum.accumulate(rows, 1).ravel(), np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
+    return np.minimum(back[:len(x)], forward[width - 1:width - 1 + len(x)])
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,103 +57,171 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
-BLOCK = "block bigint, runs bigint, rows binary, starts binary, lengths binary, size bigint, data binary"
-
-
-def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of the runs of windows whose anchors are in ``shared``."""
-    number, runs, size = TaskContext.get().partitionId() << 32, [], 0
+def _patches(rows: np.ndarray, shift: np.ndarray, place: np.ndarray, start: np.ndarray, end: np.ndarray,
+             core: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    whole = mixed(range_hashes(values, start, end) ^ (place - start).astype(np.uint64))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows), pa.array(place - shift), pa.array((place - start).astype(np.int32)), pa.array((end - start).astype(np.int32)),
+         pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))], ["row", "place", "before", "size", "core", "whole"])
 
-    def block() -> pa.RecordBatch:
-        row, start, text = zip(*runs)
-        data = np.concatenate(text)
-        return pa.RecordBatch.from_pylist([{
-            "block": number, "runs": len(runs), "rows": pack(np.array(row, np.int64)), "starts": pack(np.array(start, np.int64)),
-            "lengths": pack(np.array(list(map(len, text)), np.int64)), "size": len(data), "data": pack(data)}])
 
+def _find_patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         data, at = text_buffer(b["text"])
-        for i in range(len(b)):
-            text = data[at[i]:at[i + 1]]
-            own = anchors(text, np.array([0, len(text)]))[2].view(np.int64)
-            for a, e in zip(*_runs((own != 0) & np.isin(own, np.array(b["shared"][i].as_py())))):
-                runs.append((b["row"][i].as_py(), a, text[a:e + LENGTH - 1].copy()))
-                size += e - a
-            if size >= BLOCK_WINDOWS:
-                yield block()
-                number, runs, size = number + 1, [], 0
-    if runs:
-        yield block()
-
-
-class Windows:
-    """All windows of a block's runs: their run, place in it, and key."""
-
-    def __init__(self, b: dict) -> None:
-        self.rows, self.starts, lengths = (unpack(b[c], np.int64, b["runs"]) for c in ("rows", "starts", "lengths"))
-        data, ends = unpack(b["data"], np.uint8, b["size"]), np.r_[0, np.cumsum(lengths)]
-        self.first = np.r_[0, np.cumsum(lengths - LENGTH + 1)]
-        keys = []
-        for i, j in pieces(ends):
-            count = lengths[i:j] - LENGTH + 1
-            start = np.arange(count.sum()) + np.repeat(np.arange(j - i) * (LENGTH - 1), count)
-            keys.append(range_hashes(byte_values(any_case=False)[data[ends[i]:ends[j]]], start, start + LENGTH) >> np.uint64(64 - KEY_BITS))
-        self.keys = np.concatenate(keys)
-
-
-def _send(bits: int):
-    types = pa.schema([("range", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("twice", pa.binary())])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in (row for batch in batches for row in batch.to_pylist()):
-            keys, counts = np.unique(Windows(b).keys, return_counts=True)
-            yield pa.RecordBatch.from_pylist([
-                {"range": r, "block": b["block"], "size": e - a, "keys": pack(np.diff(keys[a:e], prepend=np.uint64(0))),
-                 "twice": pack((counts[a:e] > 1).astype(np.uint8))} for r, a, e in key_ranges(keys, bits)], types)
-    return send
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """Tell each block of a range which of its keys occur again, there or elsewhere."""
-    rows = table.to_pylist()
-    keys = np.concatenate([np.cumsum(unpack(r["keys"], np.uint64, r["size"])) for r in rows])
-    twice = np.concatenate([unpack(r["twice"], np.uint8, r["size"]) for r in rows]).astype(bool)
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    twice[order[1:][same]] = True
-    twice[order[:-1][same]] = True
-    cut = np.cumsum([0] + [r["size"] for r in rows])
-    return pa.table({"range": table["range"], "block": table["block"], "size": table["size"],
-                     "twice": pa.array([pack(twice[a:e].astype(np.uint8)) for a, e in zip(cut[:-1], cut[1:])], pa.binary())})
-
-
-def _spans(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    """Spans of repeated windows, as first and end byte in the text of a row."""
-    w = Windows(blocks.to_pylist()[0])
-    twice = np.concatenate([unpack(a["twice"], np.uint8, a["size"]) for a in sorted(answers.to_pylist(), key=lambda a: a["range"])])
-    again = twice.astype(bool)[np.unique(w.keys, return_inverse=True)[1]]
-    # Runs of different texts are kept apart by a gap.
-    run = np.repeat(np.arange(len(w.rows)), np.diff(w.first))
-    gapped = np.zeros(len(again) + len(w.rows), bool)
-    gapped[np.arange(len(again)) + run] = again
-    a, e = _runs(gapped)
-    run = np.searchsorted(w.first[1:] + np.arange(len(w.rows)), a, "right")
-    shift = w.starts[run] - w.first[run] - run
-    return pa.table({"row": w.rows[run], "start": a + shift, "end": e + shift + LENGTH - 1})
+        rows = b["row"].to_numpy()
+        for i, j in pieces(at):
+            offsets = at[i:j + 1] - at[i]
+            window = np.zeros(offsets[-1], bool)
+            for a, e in zip(offsets[:-1], offsets[1:]):
+                window[a:max(a, e - LENGTH + 1)] = True
+            if not window.any():
+                continue
+            values = byte_values(any_case=False)[data[at[i]:at[j]]]
+            start = np.arange(len(values) - ANCHOR + 1)
+            h = range_hashes(values, start, start + ANCHOR)
+            # Half a hash and the place in one number: the first of equal ones is the least.
+            low = np.uint64(2**32 - 1)
+            least = _sliding_min((h & ~low) | start.astype(np.uint64), LENGTH - ANCHOR + 1) & low
+            anchor = np.where(window[:len(h)], least.astype(np.int64), -1)
+            edge = np.flatnonzero(np.diff(anchor, prepend=-2, append=-2))
+            a, e = edge[:-1], edge[1:]
+            a, e = a[anchor[a] >= 0], e[anchor[a] >= 0]
+            doc = np.searchsorted(offsets, a, "right") - 1
+            yield _patches(rows[i + doc], offsets[doc], anchor[a], a, e + LENGTH - 1, h[anchor[a]], values)
+
+
+def _halve(width: int) -> Callable:
+    """Cut patches where the distance of a window's start from the anchor is a multiple of ``width``."""
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            data, at = text_buffer(b["text"])
+            for i in range(len(b)):
+                values = byte_values(any_case=False)[data[at[i]:at[i + 1]]]
+                cut = [(p["place"], cell, max(low, cell * width), min(p["before"], cell * width + width - 1))
+                       for p in b["patches"][i].as_py() for low in [p["before"] - p["size"] + LENGTH]
+                       for cell in range(low // width, p["before"] // width + 1)]
+                place, cell, low, high = np.array(cut, np.int64).T
+                core = range_hashes(values, place - cell * width, place - cell * width - width + 1 + LENGTH)
+                yield _patches(np.full(len(place), b["row"][i].as_py()), np.zeros(len(place), np.int64), place, place - high,
+                               place - low + LENGTH, mixed(core ^ cell.astype(np.uint64)), values)
+    return halve
+
+
+RUN = "range int, suffixes int, rows binary, places binary, before binary, sizes binary, shared binary, bytes bigint, data binary"
+
+
+def _sort_suffixes(ranges: int) -> Callable:
+    """Front-coded runs of the suffixes at anchors, cut by ranges of the anchor; what stands before follows backwards."""
+    def run(suffixes: list[tuple]) -> Iterator[pa.RecordBatch]:
+        suffixes.sort(key=lambda s: s[:2])
+        cut = np.flatnonzero(np.diff([-1, *(s[0] for s in suffixes), ranges])).tolist()
+        for a, e in zip(cut[:-1], cut[1:]):
+            number, text, before, row, place = zip(*suffixes[a:e])
+            shared, rest = zip(*front_coded(text))
+            data = np.frombuffer(b"".join(rest + before), np.uint8)
+            numbers = [pack(np.array(x, np.int64)) for x in (row, place, list(map(len, before)), list(map(len, text)), shared)]
+            yield pa.RecordBatch.from_pylist([dict(zip(
+                ("range", "suffixes", "rows", "places", "before", "sizes", "shared", "bytes", "data"),
+                (number[0], e - a, *numbers, len(data), pack(data))))], schema)
+
+    schema = pa.schema([("range", pa.int32()), ("suffixes", pa.int32()), *((c, pa.binary()) for c in ("rows", "places", "before", "sizes", "shared")),
+                        ("bytes", pa.int64()), ("data", pa.binary())])
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suffixes = []
+        for b in batches:
+            data, at = text_buffer(b["text"])
+            for i in range(len(b)):
+                row = b["row"][i].as_py()
+                for p in b["patches"][i].as_py():
+                    place = at[i] + p["place"]
+                    start = place - p["before"]
+                    suffixes.append((p["core"] % ranges, data[place:start + p["size"]].tobytes(), data[start:place][::-1].tobytes(), row, p["place"]))
+                if len(suffixes) >= RUN_SUFFIXES:
+                    yield from run(suffixes)
+                    suffixes = []
+        if suffixes:
+            yield from run(suffixes)
+    return sort
+
+
+def repeated_windows(shared: np.ndarray, sizes: np.ndarray, before: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """For sorted suffixes, which of their windows are repeated, by the distance of the window's start from the anchor.
+
+    ``shared`` is the common prefix with the suffix before. ``left`` has the
+    bytes before each anchor, backwards, one row for each distance.
+    """
+    found = np.zeros((len(shared), len(left) + 1), bool)
+    h = np.zeros(len(shared), np.uint64)
+    for k in range(len(left) + 1):
+        if k:
+            h = h * np.uint64(BASE) + byte_values(any_case=False)[left[k - 1]]
+        own = np.flatnonzero((LENGTH - sizes <= k) & (k <= before))
+        # Suffixes that agree up to the window's end have the same number.
+        same = np.cumsum(shared < LENGTH - k)[own].astype(np.uint64)
+        key = mixed(h[own] ^ mixed(same))
+        order = np.argsort(key)
+        twin = np.flatnonzero(key[order][1:] == key[order][:-1])
+        found[own[order[twin]], k] = found[own[order[twin + 1]], k] = True
+    return found
+
+
+def _coded(data: bytes, shared: list[int], ends: list[int]) -> Iterator[tuple[int, bytes]]:
+    for n, a, e in zip(shared, [0, *ends], ends):
+        yield n, data[a:e]
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """Merge the runs of a range; spans of repeated windows, as first and end byte in the text of a row."""
+    columns, runs, lefts = [], [], []
+    for r in table.to_pylist():
+        own = np.stack([unpack(r[c], np.int64, r["suffixes"]) for c in ("rows", "places", "before", "sizes", "shared")])
+        data = unpack(r["data"], np.uint8, r["bytes"]).tobytes()
+        ends = np.cumsum(own[3] - own[4])
+        runs.append(_coded(data, own[4].tolist(), ends.tolist()))
+        lefts.append(np.frombuffer(data, np.uint8)[ends[-1]:])
+        columns.append(own)
+    source, shared = np.array(list(LoserTree(runs))).T
+    # Runs keep their order in the merge, so a stable sort by run tells where each suffix came from.
+    order = np.empty(len(source), np.int64)
+    order[np.argsort(source, kind="stable")] = np.arange(len(source))
+    row, place, before, sizes, _ = np.concatenate(columns, axis=1)
+    left = np.zeros((len(before), before.max()), np.uint8)
+    left[np.arange(before.max()) < before[:, None]] = np.concatenate(lefts)
+    row, place = row[order], place[order]
+    found = repeated_windows(shared, sizes[order], before[order], np.ascontiguousarray(left[order].T))
+    width = found.shape[1] + 1  # a gap keeps the suffixes apart
+    a, e = _runs(np.pad(found, ((0, 0), (0, 1))).ravel())
+    s = a // width
+    return pa.table({"row": row[s], "start": place[s] - (e - 1) % width, "end": place[s] - a % width + LENGTH})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``row`` and ``spans`` (start and end, in bytes) of the repeated windows in ``docs`` (``row, text``)."""
-    found = saved(docs.mapInArrow(_find_anchors, "row bigint, anchor bigint"), "anchors")
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = saved(found.join(shared, "anchor", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("shared")), "anchors")
-    blocks = saved(join_measured(docs, wanted, "row").mapInArrow(_cut_runs, BLOCK), "runs")
-    windows = blocks.agg(F.sum("size")).first()[0] or 0
-    bits = (windows // RANGE_WINDOWS).bit_length()
-    answers = (blocks.mapInArrow(_send(bits), "range int, block bigint, size bigint, keys binary, twice binary")
-               .groupBy("range").applyInArrow(_answer, "range int, block bigint, size bigint, twice binary"))
-    spans = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_spans, "row bigint, start bigint, end bigint")
-    return saved(spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+    def with_texts(patches: DataFrame) -> DataFrame:
+        lists = patches.groupBy("row").agg(F.collect_list(F.struct("place", "before", "size", "core")).alias("patches"))
+        return join_measured(docs, saved(lists, "patches"), "row", rows=100_000)
+
+    spans, width = [], 512
+    patches = saved(docs.mapInArrow(_find_patches, PATCH), "patches")
+    while True:
+        kinds = saved(patches.groupBy("core", "whole").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place", "before", "size")).alias("at")), "patches")
+        start = F.col("place") - F.col("before")
+        spans.append(patches.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
+                     .select("row", start.alias("start"), (start + F.col("size")).alias("end")))
+        rivals = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        open_ = saved(kinds.join(rivals, "core").select("at.*", "core", "kinds"), "patches")
+        few, many = open_.where(F.col("kinds") <= MOST_PATCHES), open_.where(F.col("kinds") > MOST_PATCHES)
+        ranges = few.count() // RANGE_SUFFIXES + 1
+        spans.append(with_texts(few).mapInArrow(_sort_suffixes(ranges), RUN)
+                     .groupBy("range").applyInArrow(_merge, "row bigint, start bigint, end bigint"))
+        if many.isEmpty():
+            break
+        width //= 2
+        patches = saved(with_texts(many).mapInArrow(_halve(width), PATCH), "patches")
+    every = reduce(DataFrame.unionByName, spans)
+    return saved(every.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:

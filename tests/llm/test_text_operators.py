@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from socialframe.llm import (
-    chat, contamination, line_dedup, mixing, ngram_model, personal_data, quality, repeated_text, simhash, web_archive)
+    chat, contamination, line_dedup, mixing, ngram_model, personal_data, quality, repeated_text, simhash, suffix_merge,
+    web_archive)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 rng = random.Random(11)
@@ -185,7 +186,22 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
-def test_repeated_text(spark, empty):
+def test_merged_suffix_runs():
+    runs = [sorted(bytes(rng.choices(b"ab\0", k=rng.randint(0, 9))) for _ in range(n)) for n in (40, 0, 1, 90, 17)]
+    out, last, at = [], b"", [0] * len(runs)
+    for run, shared in suffix_merge.LoserTree([suffix_merge.front_coded(r) for r in runs]):
+        s = runs[run][at[run]]
+        at[run] += 1
+        assert s[:shared] == last[:shared] and (s[shared:shared + 1] != last[shared:shared + 1] or s == last)
+        out.append(s)
+        last = s
+    assert out == sorted(s for r in runs for s in r)
+    assert not list(suffix_merge.LoserTree([]))
+
+
+@pytest.mark.parametrize("most_patches", [100_000, 1])
+def test_repeated_text(spark, empty, monkeypatch, most_patches):
+    monkeypatch.setattr(repeated_text, "MOST_PATCHES", most_patches)  # with 1, every anchor in doubt is halved to the end
     base = "".join(rng.choice("abcde fgh\n") for _ in range(3000))
     texts = [base[:1000], base[100:499], base[100:500], base[900:1400] + "é" * 300 + base[1500:1950], base[1000:2100], "a" * 900, None, "",
              "xy" * 300, base[600:1001] + base[2500:2900] + "Q" + base[2500:2900], base[700:1150], base[700:1150]]
