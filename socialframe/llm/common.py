@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from socialframe.session import scratch_path
 
@@ -35,9 +36,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_measured(left: DataFrame, right: DataFrame, on: str, how: str = "inner", rows: int = 1_000_000) -> DataFrame:
-    """Join ``right``, a written table of short rows, by broadcast if it has at most ``rows``, else by shuffle."""
-    few = right.limit(rows + 1).count() <= rows
-    return left.join(F.broadcast(right) if few else right, on, how)
+    """Join ``right``, a written table of numbers and lists of them, by broadcast if it is small, else by shuffle.
+
+    It is small if its rows and the entries of its lists are at most ``rows`` together.
+    """
+    lists = [F.greatest(F.size(f.name), F.lit(0)) for f in right.schema if isinstance(f.dataType, ArrayType)]
+    small = (right.agg(F.sum(sum(lists, F.lit(1)).cast("bigint"))).first()[0] or 0) <= rows
+    return left.join(F.broadcast(right) if small else right, on, how)
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

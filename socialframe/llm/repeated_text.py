@@ -26,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,11 +197,25 @@ def _merge(table: pa.Table) -> pa.Table:
     return pa.table({"row": row[s], "start": place[s] - (e - 1) % width, "end": place[s] - a % width + LENGTH})
 
 
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one span of those that touch or overlap, in lists sorted by start."""
+    for b in batches:
+        row = np.repeat(np.arange(len(b)), pa.compute.list_value_length(b["spans"]).to_numpy())
+        start, end = (x.to_numpy() for x in b["spans"].flatten().flatten())
+        # Rows lie far apart on one line, so that spans of different rows never touch.
+        reach = np.maximum.accumulate(end + (row << 40))
+        first = np.flatnonzero(np.r_[True, (start + (row << 40))[1:] > reach[:-1]][:len(row)])
+        last = np.r_[first[1:], len(row)][:len(first)] - 1
+        spans = pa.StructArray.from_arrays([pa.array(start[first]), pa.array(reach[last] - (row[last] << 40))], ["start", "end"])
+        at = np.searchsorted(row[first], np.arange(len(b) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([b["row"], pa.ListArray.from_arrays(pa.array(at), spans)], ["row", "spans"])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``row`` and ``spans`` (start and end, in bytes) of the repeated windows in ``docs`` (``row, text``)."""
     def with_texts(patches: DataFrame) -> DataFrame:
         lists = patches.groupBy("row").agg(F.collect_list(F.struct("place", "before", "size", "core")).alias("patches"))
-        return join_measured(docs, saved(lists, "patches"), "row", rows=100_000)
+        return join_measured(docs, saved(lists, "patches"), "row")
 
     spans, width = [], 512
     patches = saved(docs.mapInArrow(_find_patches, PATCH), "patches")
@@ -220,8 +235,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             break
         width //= 2
         patches = saved(with_texts(many).mapInArrow(_halve(width), PATCH), "patches")
-    every = reduce(DataFrame.unionByName, spans)
-    return saved(every.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+    lists = reduce(DataFrame.unionByName, spans).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return saved(lists.mapInArrow(_join_spans, lists.schema), "spans")
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -235,14 +250,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             for i in range(0, len(b), 500):
                 part, out = b.slice(i, 500), []
                 for text, spans in zip(part["text"], part["spans"]):
-                    data, joined = (text.as_py() or "").encode(), []
-                    for s in spans.as_py() or []:
-                        if joined and s["start"] <= joined[-1]["end"]:
-                            joined[-1]["end"] = max(joined[-1]["end"], s["end"])
-                        else:
-                            joined.append(s)
-                    edges = [0, *(x for s in joined for x in (s["start"], s["end"])), len(data)]
-                    out.append((b"".join(data[a:e] for a, e in zip(edges[::2], edges[1::2])), len(data), joined))
+                    data, spans = (text.as_py() or "").encode(), spans.as_py() or []
+                    edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(data)]
+                    out.append((b"".join(data[a:e] for a, e in zip(edges[::2], edges[1::2])), len(data), spans))
                 kept, size, spans = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
