@@ -85,3 +85,20 @@ def test_views_run_on_the_recommended_state_store(spark, data_root, scratch):
         spark.conf.set(key, before)
     assert oracle.spark_rows(S.read_last_seen(spark, f"{scratch}/seen")) == \
         oracle.sql_rows(data_dir, S.STREAM_LAST_SEEN_SQL)
+
+
+def test_landed_lines_are_numbered_across_splits(spark, scratch):
+    folder = f"{scratch}/incoming/accesses/2025-01-01"
+    os.makedirs(folder)
+    texts = {"part [1] a+*%.csv": "".join(f"line {i}\r\n" for i in range(3000)), "part 1 ab.csv": "\nlast", "empty.csv": ""}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        files = spark.createDataFrame([(f"file:{folder}/{name}",) for name in texts if name != "part 1 ab.csv"], "path string")
+        got = [tuple(r) for r in L.landed_lines(files).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [("incoming/accesses/2025-01-01/part [1] a+*%.csv", i + 1, f"line {i}\r") for i in range(3000)]
