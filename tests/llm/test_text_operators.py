@@ -186,6 +186,36 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def word_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_longer_lines_may_differ_in_more_words(spark):
+    draw = random.Random(5)
+    lines = []
+    for n in [5, 12, 18, 19, 20, 21, 29, 30, 47, 100] * 3:
+        base = [f"w{draw.randrange(60)}" for _ in range(n)]
+        lines.append(base)
+        for edits in (1, n // 10, n // 10, n // 10 + 1):
+            line = list(base)
+            for _ in range(edits):
+                i = draw.randrange(len(line))
+                line[i:i + draw.randint(0, 1)] = draw.choice([[], ["new"], [f"w{draw.randrange(60)}"]])
+            lines.append(line)
+    draw.shuffle(lines)
+    near = lambda a, b: a == b or min(len(a), len(b)) >= 5 and word_distance(a, b) <= max(1, max(len(a), len(b)) // 10)
+    expected = {i for i, a in enumerate(lines) if any(near(a, b) for b in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == expected
+    assert all(line_dedup.few_edits_apart(a, b) == (word_distance(a, b) <= max(1, max(len(a), len(b)) // 10))
+               for a in lines[:40] for b in lines)
+
+
 def test_merged_suffix_runs():
     runs = [sorted(bytes(rng.choices(b"ab\0", k=rng.randint(0, 9))) for _ in range(n)) for n in (40, 0, 1, 90, 17)]
     out, last, at = [], b"", [0] * len(runs)
