@@ -25,6 +25,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: How long account numbers are in each country.
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 NATIONAL = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9-])")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
@@ -67,6 +74,22 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, past))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with a right check number, without the words in capitals or numbers that may follow.
+
+    One ends after as many characters as its country prescribes; for other countries, at the last blank where the check holds.
+    """
+    m = IBAN.search(text)
+    while m:
+        ends = [*(i for i, c in enumerate(m[0]) if c == " "), len(m[0])]
+        length = IBAN_LENGTHS.get(m[0][:2])
+        end = next((m.start() + e for e in reversed(ends) if 15 <= len(a := m[0][:e].replace(" ", "")) <= 34
+                    and length in (None, len(a)) and mod97(a)), None)
+        if end:
+            yield m.start(), end
+        m = IBAN.search(text, end or m.start() + 4)
+
+
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
@@ -84,9 +107,8 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(a := m[0].replace(" ", "")) <= 34 and mod97(a):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for kind, pattern in (("national_phone", NATIONAL), ("ssn", SSN)):
         for m in pattern.finditer(text):
             yield kind, *m.span()

@@ -117,12 +117,15 @@ def test_personal_data(spark, empty):
         "mail a.b+c@x-y.example.org now": ["email"], "a@b": [], "@x.org": [], "a@b.c@d.e": ["email"],
         "host 10.0.0.255, 1.2.3.256": ["ip"], "4111 1111 1111 1111": ["card"], "4111 1111 1111 1112": [],
         "+1 (443) 555-5793": ["phone"], "+1 23": [], "GB82 WEST 1234 5698 7654 32": ["iban"], "GB83 WEST 1234 5698 7654 32": [],
+        "DE89370400440532013000 COBADEFF": ["iban"], "NO 7 AB12 3456 GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00 17": ["iban", "iban"],
         "call 555-123-4567": ["national_phone"], "part 555-123-4567": [], "SSN 123-45-6789": ["ssn"], "123-45-6789": [], "7" * 50_000: [],
     }
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*cases, None, ""])], "doc_id bigint, text string")
     got = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
     assert [got[i] for i in range(len(cases) + 2)] == [*cases.values(), [], []]
     assert personal_data.find_personal_data(empty).count() == 0
+    # Example account numbers, made up for the test; what stands behind them is not part of them.
+    assert [(s["start"], s["end"]) for s in personal_data.scored_spans("to DE89370400440532013000 BIC")] == [(3, 25)]
 
 
 def test_benchmark_items(spark, docs, empty):
