@@ -2,7 +2,9 @@
 
 ``run(spark, data_dir)`` applies the stages in order to the ``documents``
 table. Each result is written to the shared checkpoint folder and read again
-as the next stage's input.
+as the next stage's input. All stages but the last return the columns they
+get, whatever their names. Null and empty texts go in the first stage, and an
+empty table stays empty. A row given twice comes out once.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier one, and documents that have no words left."""
-    kept = line_dedup.drop_repeated_lines(docs).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
+    listed = max(docs.columns, key=len) + "_"  # a name that no column has
+    kept = line_dedup.drop_repeated_lines(docs, listed).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

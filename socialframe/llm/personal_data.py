@@ -35,7 +35,7 @@ IBAN_LENGTHS = {country: n for n, countries in {
 NATIONAL = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9-])")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
-#: What each kind scores by itself, and the words within ``NEAR`` characters before it that add ``CONTEXT``.
+#: What each kind scores by itself, and the words within ``NEAR`` characters of it that add ``CONTEXT``.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "national_phone": 0.3, "ssn": 0.3}
 WORDS = {
     "email": r"e-?mail|contact|write", "ip": r"\bip\b|address|host|server", "card": r"card|visa|credit|pay",
@@ -99,7 +99,7 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in emails(text):
         yield "email", start, end
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(int(p[-3:]) <= 255 and len(p.lstrip("0")) <= 3 for p in m[0].split(".")):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         if len(m[0]) >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and luhn(d):
@@ -118,7 +118,8 @@ def scored_spans(text: str | None) -> list[dict]:
     """All spans of one text that score ``REPORTED`` or more, with their scores."""
     found = []
     for kind, start, end in candidates(text or ""):
-        score = SCORES[kind] + CONTEXT * bool(NAMED[kind].search(text, max(0, start - NEAR), start))
+        near = NAMED[kind].search(text, max(0, start - NEAR), start) or NAMED[kind].search(text, end, end + NEAR)
+        score = SCORES[kind] + CONTEXT * bool(near)
         if score >= REPORTED:
             found.append({"kind": kind, "start": start, "end": end, "score": min(score, 1.0)})
     return found

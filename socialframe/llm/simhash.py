@@ -138,9 +138,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` (any columns, unique doc_id) with only the smallest doc_id of each group."""
-    kept = saved(duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    return join_measured(docs, kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` (any columns) with only the smallest doc_id of each group, and of rows that share it only one."""
+    groups = duplicate_groups(docs).where("doc_id = component_id")
+    kept = saved(groups.groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias("again")), "kept")
+    of = lambda some: join_measured(docs, kept.where(some).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    if kept.where("again").isEmpty():
+        return of("true")
+    return of("not again").union(of("again").dropDuplicates(["doc_id"]))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

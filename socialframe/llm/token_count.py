@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from socialframe.llm.common import documents, join_measured, saved
 
 #: Characters of a chunk, and of its overlap with the next one. Longer documents are cut.
-CHUNK, OVERLAP = 1 << 15, 1 << 10
+CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: Chunks and overlaps grow by this factor where an overlap has no common word.
 WIDER = 8
 #: A word counts as begun only with so many characters behind it, so that the chunk's end can't have changed it.

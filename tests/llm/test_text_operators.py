@@ -118,6 +118,7 @@ def test_personal_data(spark, empty):
         "host 10.0.0.255, 1.2.3.256": ["ip"], "4111 1111 1111 1111": ["card"], "4111 1111 1111 1112": [],
         "+1 (443) 555-5793": ["phone"], "+1 23": [], "GB82 WEST 1234 5698 7654 32": ["iban"], "GB83 WEST 1234 5698 7654 32": [],
         "DE89370400440532013000 COBADEFF": ["iban"], "NO 7 AB12 3456 GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00 17": ["iban", "iban"],
+        "0" * 5000 + "1.1.1.1": ["ip"], "1.1.1." + "9" * 5000: [], "555-123-4567 (mobile)": ["national_phone"],
         "call 555-123-4567": ["national_phone"], "part 555-123-4567": [], "SSN 123-45-6789": ["ssn"], "123-45-6789": [], "7" * 50_000: [],
     }
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*cases, None, ""])], "doc_id bigint, text string")
@@ -128,6 +129,33 @@ def test_personal_data(spark, empty):
     assert [(s["start"], s["end"]) for s in personal_data.scored_spans("to DE89370400440532013000 BIC")] == [(3, 25)]
 
 
+def plain_personal_data(text):
+    """The kinds that count anywhere, by their patterns alone."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (c > "4") for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, text) if holds(m)]
+
+
+def test_personal_data_matches_plain_patterns():
+    # Made-up numbers and addresses, cut and joined at random.
+    parts = ["4111 1111 1111 1111", "4111-1111", "10.0.0.1", "256.1", ".", "0.0.0", "+1 (443) 555-5793", "+44", " ", "-", "a@b.c", "@", "x.y%", "é",
+             "7", "00", "(", ")", "mobile", "\n", "IBAN", "GB82 WEST 1234 5698 7654 32"]
+    draw = random.Random(2)
+    caught = collections.Counter()
+    for _ in range(3000):
+        text = "".join(draw.choice(parts) for _ in range(draw.randrange(1, 12)))
+        got = [(s["kind"], s["start"], s["end"]) for s in personal_data.scored_spans(text) if s["kind"] in personal_data.BASE_KINDS]
+        assert got == plain_personal_data(text), text
+        caught.update(kind for kind, *_ in got)
+    assert min(caught[kind] for kind in personal_data.BASE_KINDS) > 50
+
+
 def test_benchmark_items(spark, docs, empty):
     plain = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     part = WORDS.findall(LONG)
@@ -219,6 +247,25 @@ def test_longer_lines_may_differ_in_more_words(spark):
                for a in lines[:40] for b in lines)
 
 
+def test_similar_lines_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(6)
+    word = lambda: f"w{draw.randrange(5000)}"
+    template, passage = [word() for _ in range(60)], [word() for _ in range(60)]
+    lines = [[word() if draw.random() < 0.03 else w for w in template] for _ in range(600)]
+    lines += [[word() for _ in range(12)] + passage for _ in range(600)]
+    compared, matching = [], line_dedup.matching
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return matching(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "matching", counted)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert 590 < len(found) < 600 and max(found) < 600
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_merged_suffix_runs():
     runs = [sorted(bytes(rng.choices(b"ab\0", k=rng.randint(0, 9))) for _ in range(n)) for n in (40, 0, 1, 90, 17)]
     out, last, at = [], b"", [0] * len(runs)
