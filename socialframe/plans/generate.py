@@ -207,6 +207,34 @@ def write_tables_csv(people: DataFrame, friendships: DataFrame, accesses: DataFr
         write_table_csv(df, f"{out_dir.rstrip('/')}/{name}", header=header, mode=mode)
 
 
+def load_exported_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every row that ``write_tables_csv`` wrote without header lines, in one table.
+
+    ``table_name`` tells where a row belongs; the columns of the other two tables are null. Text comes back exact, but
+    an empty text is null, as an empty field is.
+    """
+    from socialframe.schemas import BY_NAME
+    from socialframe.sources.rawtext import read_feed
+
+    out = None
+    for name in ("people", "friendships", "accesses"):
+        df = read_feed(spark, f"{out_dir.rstrip('/')}/{name}", name)
+        texts = {f.name for f in BY_NAME[name] if f.dataType.simpleString() == "string"}
+        df = df.select(F.lit(name).alias("table_name"), *(F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else c for c in df.columns))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+LOAD_EXPORTED_TABLES_SQL = """
+SELECT 'people' AS table_name, person_id, nullif(name, '') AS name, nullif(nationality, '') AS nationality, country_code,
+       nullif(hobby, '') AS hobby, NULL AS rel_id, NULL AS person_a, NULL AS person_b, NULL AS friendship_date, NULL AS description,
+       NULL AS access_id, NULL AS by_who, NULL AS what_page, NULL AS access_type, NULL AS access_time FROM people
+UNION ALL BY NAME
+SELECT 'friendships' AS table_name, * REPLACE (nullif(description, '') AS description) FROM friendships
+UNION ALL BY NAME
+SELECT 'accesses' AS table_name, * REPLACE (nullif(access_type, '') AS access_type, date_trunc('second', access_time) AS access_time) FROM accesses"""
+
+
 def _csv_text_sql(col: str) -> str:
     """SQL for one text field: quoted when it holds a comma, quote or line break; null is empty."""
     return (f"coalesce(CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "

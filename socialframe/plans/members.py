@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+from itertools import combinations
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialframe.operators.graph import checkpointed, two_step_paths
 from socialframe.operators.profiles import PROFILE_FIELDS, profiles
 from socialframe.plans.sqlparts import PROFILES_CTE
 
@@ -88,3 +94,66 @@ HOBBY_CATEGORY_COUNTS_SQL = f"""WITH {PROFILES_CTE},
 v AS (SELECT DISTINCT ON (lower(trim(hobby, ' '))) lower(trim(hobby, ' ')) AS h, category FROM hobbies)
 SELECT v.category, count(*)::BIGINT AS n_people
 FROM profiles p LEFT JOIN v ON v.h = lower(trim(p.hobby, ' ')) GROUP BY v.category"""
+
+
+#: Longer names are found by their pieces, as they have too many variants.
+LONG_NAME = 40
+
+
+def compared_name(name: str) -> str:
+    """The name as it is compared: composed, in lower case, with single spaces."""
+    return " ".join(unicodedata.normalize("NFC", name).lower().split())
+
+
+def name_keys(name: str, most: int) -> set[str]:
+    """Keys of which two names share one if at most ``most`` edits tell them apart.
+
+    A short name gives all variants that lack up to ``most`` characters. A long one is cut into one piece more
+    than edits, so a piece is whole in the other name, at most ``most`` places away.
+    """
+    keys = set()
+    if len(name) <= LONG_NAME:
+        for gone in range(min(most, len(name)) + 1):
+            keys.update("".join(kept) for kept in combinations(name, len(name) - gone))
+    if len(name) >= LONG_NAME - most:
+        for length in range(len(name) - most, len(name) + most + 1):  # of the name that is cut
+            cuts = [length * i // (most + 1) for i in range(most + 2)]
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                keys.update(f"{length} {i} {name[at:at + b - a]}" for at in range(max(0, a - most), min(len(name) - b + a, a + most) + 1))
+    return keys
+
+
+def possible_duplicate_members(people: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Pairs of member ids in one country whose names differ by at most ``max_distance`` characters.
+
+    Case, Unicode form and extra spaces don't count. Each distinct name is compared only
+    with names that share one of its ``name_keys``, never with its whole country, and only then are the
+    members of a name looked up; those who share one are paired in blocks.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            names = pa.array([compared_name(n) for n in b["name"].to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([b["person_id"], b["country_code"], names], ["person_id", "country_code", "name"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(0, len(b), 200):
+                part = b.slice(i, 200)
+                keys = [sorted(name_keys(n, max_distance)) for n in part["name"].to_pylist()]
+                row = pa.array([r for r, k in enumerate(keys) for _ in k], pa.int64())
+                yield pa.RecordBatch.from_arrays([part["country_code"].take(row), part["name"].take(row),
+                                                  pa.array([x for k in keys for x in k], pa.string())], ["country_code", "name", "key"])
+
+    named = checkpointed(profiles(people, "name", "country_code").where("name is not null and country_code is not null")
+                         .mapInArrow(compared, "person_id bigint, country_code int, name string"))
+    keys = (named.select("country_code", "name").distinct().mapInArrow(keyed, "country_code int, name string, key string")
+            .select("country_code", "name", F.xxhash64("country_code", "key").alias("key")))
+    pairs = (keys.join(keys.select("country_code", "key", F.col("name").alias("other")), ["country_code", "key"])
+             .where("name < other").select("country_code", "name", "other").distinct()
+             .withColumn("name_distance", F.levenshtein("name", "other", max_distance)).where("name_distance >= 0"))
+    near = (pairs.join(named, ["country_code", "name"]).withColumnRenamed("person_id", "x")
+            .join(named.withColumnRenamed("name", "other"), ["country_code", "other"]).withColumnRenamed("person_id", "y")
+            .select(F.least("x", "y").alias("person_a"), F.greatest("x", "y").alias("person_b"), "name_distance"))
+    same = two_step_paths(named.select(F.struct("country_code", "name").alias("src"), F.col("person_id").alias("dst")), ordered=True)
+    return near.union(same.select("a", "b", F.lit(0)))
+

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.plans import activity, friends, generate, ingest, members, models, network, quality, reports
+from socialframe.plans import activity, friends, generate, ingest, landing, members, models, network, pages, quality, reports
 from socialframe.sources.tables import load
 
 # Instant used by the recency analyses when none is given: the end of the
@@ -527,3 +527,66 @@ def friendship_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     (self-loops excluded) and the running total of distinct pairs so far.
     """
     return friends.friendship_growth(load(spark, data_dir).friendships)
+
+
+def pages_also_visited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the ten pages whose visitors overlap most with its own."""
+    return pages.pages_also_visited(load(spark, data_dir).accesses, k=10)
+
+
+def page_visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, how many visitors viewed it, then liked or commented, and then shared."""
+    return pages.page_visit_funnel(load(spark, data_dir).accesses)
+
+
+def page_spread_through_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, how many visitors first came after a friend of theirs had been there."""
+    t = load(spark, data_dir)
+    return pages.page_spread_through_friends(t.friendships, t.accesses)
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one to six steps, the estimated share of all member pairs that friendships link."""
+    return network.degrees_of_separation(load(spark, data_dir).friendships, max_hops=6)
+
+
+def possible_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of members in one country whose names differ by at most two characters."""
+    return members.possible_duplicate_members(load(spark, data_dir).people, max_distance=2)
+
+
+def load_exported_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of people, friendships and accesses, after a way through exported text files."""
+    from socialframe.session import scratch_path
+
+    t, path = load(spark, data_dir), scratch_path(spark, "export")
+    generate.write_tables_csv(t.people, t.friendships, t.accesses, path)
+    return generate.load_exported_tables(spark, path)
+
+
+def load_landed_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good landed link with its outcome, after adding the accepted ones to the friendships."""
+    from socialframe.session import scratch_path
+
+    t, path = load(spark, data_dir), scratch_path(spark, "links")
+    landing.apply_friendship_files(t.people, t.friendships, t.landing_lines, path)
+    return spark.read.parquet(f"{path}/links")
+
+
+def store_accesses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All visits, those of the log and those landed, from a log stored by day."""
+    from socialframe.session import scratch_path
+
+    t, path = load(spark, data_dir), scratch_path(spark, "day-log")
+    landing.add_to_day_log(t.accesses, f"{path}/log")
+    landing.apply_access_files(t.landing_lines, f"{path}/log", f"{path}/rejects")
+    return landing.read_day_log(spark, f"{path}/log")
+
+
+def update_member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every member after applying the landed people files."""
+    from socialframe.session import scratch_path
+
+    t, path = load(spark, data_dir), scratch_path(spark, "directory")
+    landing.apply_people_files(t.people, t.landing_lines, path)
+    return landing.read_member_history(spark, path)
