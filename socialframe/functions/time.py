@@ -41,3 +41,9 @@ def age_days(ts_col: str, as_of) -> Column:
     30 hours in the future gives -1; calendar dates play no part (unlike ``datediff``).
     """
     return F.extract(F.lit("DAY"), ts_literal(as_of) - F.col(ts_col)).cast("bigint")
+
+
+def micros(ts_col: str) -> Column:
+    """Microseconds from the start of 1970 to the time, without any zone."""
+    since = F.col(ts_col) - ts_literal("1970-01-01 00:00:00")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialframe.plans import activity, friends, generate, ingest, landing, members, models, network, pages, quality, reports
+from socialframe.plans import (
+    activity, feeds, friends, generate, ingest, landing, member_report, members, models, network, pages, quality, reports, visitors)
 from socialframe.sources.tables import load
 
 # Instant used by the recency analyses when none is given: the end of the
@@ -590,3 +591,40 @@ def update_member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     t, path = load(spark, data_dir), scratch_path(spark, "directory")
     landing.apply_people_files(t.people, t.landing_lines, path)
     return landing.read_member_history(spark, path)
+
+
+def refresh_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's friends and visits, after bringing a stored report up to date with the landed files."""
+    from socialframe.session import scratch_path
+
+    t, path = load(spark, data_dir), scratch_path(spark, "report")
+    member_report.start_member_report(t.people, t.friendships, t.accesses, path)
+    member_report.add_landed_files(t.landing_lines, path)
+    return member_report.read_member_report(spark, path)
+
+
+def visitor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by the week of their first visit, with the share still visiting in each later week."""
+    return visitors.visitor_retention_cohorts(load(spark, data_dir).accesses)
+
+
+def audience_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the visitors active in the last 28 days, and those won, won back and lost."""
+    return visitors.audience_growth(load(spark, data_dir).accesses, span=28)
+
+
+def coordinated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of visitors who were on three or more same pages within a day of each other."""
+    return visitors.coordinated_visitors(load(spark, data_dir).accesses, hours=24, min_pages=3)
+
+
+def friend_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's 20 latest visits by friends."""
+    t = load(spark, data_dir)
+    return feeds.friend_activity_feed(t.friendships, t.accesses, DEFAULT_AS_OF, k=20)
+
+
+def page_suggestions_from_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For everyone with friends, ten pages that most of them visited and they themselves never did."""
+    t = load(spark, data_dir)
+    return feeds.page_suggestions_from_friends(t.friendships, t.accesses, k=10)
