@@ -45,30 +45,51 @@ def linear_tree(conversations: DataFrame) -> DataFrame:
                                 "role", "text", F.lit(0.0).alias("score"))
 
 
-def reply_paths(tree: DataFrame) -> DataFrame:
-    """Every root-to-leaf path: ``conv_id, leaf, node_id, back``, ``back`` steps above the leaf.
-
-    Self-joins double the step of a jump table until no node has so far an
-    ancestor. Descending through these tables, each path then grows by the
-    ancestors at that step of all that it holds, so a path of n nodes takes
-    2 log n joins and every row is produced once. A parent that isn't there
-    makes its children roots. Nodes below a cycle belong to no path.
+def ancestor_tables(nodes: DataFrame) -> list[DataFrame]:
+    """For steps of 1, 2, 4 and so on, who stands so far above each node of ``nodes``, and the scores on the way.
+
+    Columns are ``conv_id, node_id, up, passed``. Self-joins double the step until no node has so far an ancestor, or
+    until only nodes below a cycle have. A parent that isn't there makes its children roots.
     """
-    nodes = saved(tree.select("conv_id", "node_id", "parent_id"), "paths")
-    ids = nodes.select("conv_id", F.col("node_id").alias("up"))
-    jumps = [saved(nodes.select("conv_id", "node_id", F.col("parent_id").alias("up"))
-                   .join(ids, ["conv_id", "up"], "left_semi").select("conv_id", "node_id", "up"), "paths")]
-    leaves = nodes.join(jumps[0].select("conv_id", F.col("up").alias("node_id")), ["conv_id", "node_id"], "left_anti")
+    there = nodes.select("conv_id", F.col("node_id").alias("up"), F.col("score").alias("passed"))
+    tables = [saved(nodes.select("conv_id", "node_id", F.col("parent_id").alias("up")).join(there, ["conv_id", "up"])
+                    .select("conv_id", "node_id", "up", "passed"), "ancestors")]
     total = nodes.count()
-    while 2 ** (len(jumps) - 1) <= total and not jumps[-1].isEmpty():
-        one = jumps[-1]
-        two = one.select("conv_id", F.col("node_id").alias("up"), F.col("up").alias("far"))
-        jumps.append(saved(one.join(two, ["conv_id", "up"]).select("conv_id", "node_id", F.col("far").alias("up")), "paths"))
-    # Whoever still has an ancestor after as many steps as there are nodes hangs on a cycle.
-    leaves = leaves.join(jumps[-1], ["conv_id", "node_id"], "left_anti")
-    paths = saved(leaves.select("conv_id", F.col("node_id").alias("leaf"), "node_id", F.lit(0).cast("bigint").alias("back")), "paths")
-    for k in reversed(range(len(jumps) - 1)):
-        further = paths.join(jumps[k], ["conv_id", "node_id"]).select(
+    while 2 ** (len(tables) - 1) <= total and not tables[-1].isEmpty():
+        one = tables[-1]
+        two = one.select("conv_id", F.col("node_id").alias("up"), F.col("up").alias("far"), F.col("passed").alias("more"))
+        tables.append(saved(one.join(two, ["conv_id", "up"]).select(
+            "conv_id", "node_id", F.col("far").alias("up"), (F.col("passed") + F.col("more")).alias("passed")), "ancestors"))
+    return tables
+
+
+def best_leaves(nodes: DataFrame, above: list[DataFrame], branches: int) -> DataFrame:
+    """``conv_id, leaf`` of the ``branches`` paths of each tree with the highest mean score.
+
+    Every leaf climbs to its root in steps of halving length and adds up the scores, so it stays one row
+    however long its path is. Nodes below a cycle belong to no path.
+    """
+    on = ["conv_id", "node_id"]
+    leaves = (nodes.join(above[0].select("conv_id", F.col("up").alias("node_id")), on, "left_anti")
+              .join(above[-1], on, "left_anti")  # who still has an ancestor after as many steps as there are nodes
+              .select("conv_id", F.col("node_id").alias("leaf"), "node_id", F.col("score").alias("total"), F.lit(1).cast("bigint").alias("n")))
+    for k in reversed(range(len(above) - 1)):
+        leaves = leaves.join(above[k], on, "left").select(
+            "conv_id", "leaf", F.coalesce("up", "node_id").alias("node_id"), (F.col("total") + F.coalesce("passed", F.lit(0.0))).alias("total"),
+            (F.col("n") + F.when(F.col("up").isNull(), 0).otherwise(2 ** k)).alias("n"))
+    order = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("n")), "leaf")
+    return leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches).select("conv_id", "leaf")
+
+
+def reply_paths(leaves: DataFrame, above: list[DataFrame]) -> DataFrame:
+    """All nodes from the root to each of ``leaves``: ``conv_id, leaf, node_id, back``, ``back`` steps above the leaf.
+
+    Going through the tables from the longest step to the shortest, each path grows by the ancestors at that step of
+    all that it holds, so every row is produced once.
+    """
+    paths = saved(leaves.select("conv_id", "leaf", F.col("leaf").alias("node_id"), F.lit(0).cast("bigint").alias("back")), "paths")
+    for k in reversed(range(len(above) - 1)):
+        further = paths.join(above[k], ["conv_id", "node_id"]).select(
             "conv_id", "leaf", F.col("up").alias("node_id"), (F.col("back") + 2 ** k).alias("back"))
         paths = saved(paths.unionByName(further), "paths")
     return paths
@@ -87,12 +108,10 @@ def format_trees(tree: DataFrame, branches: int = 1) -> DataFrame:
         "parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("score", F.lit(0.0)).alias("score"))).alias("m")).select("conv_id", "node_id", "m.*")
     one = saved(one, "chat")
-    paths = reply_paths(one).join(one.select("conv_id", "node_id", "score"), ["conv_id", "node_id"])
-    best = (paths.groupBy("conv_id", "leaf").agg(F.avg("score").alias("score"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf")))
-            .where(F.col("rank") <= branches).select("conv_id", "leaf"))
+    above = ancestor_tables(one)
+    paths = reply_paths(best_leaves(one, above, branches), above)
     head = F.concat(F.lit(START), escape(F.regexp_replace("role", r"\n", " ")), F.lit("\n"))
-    turns = (paths.drop("score").join(best, ["conv_id", "leaf"]).join(one, ["conv_id", "node_id"])
+    turns = (paths.join(one, ["conv_id", "node_id"])
              .select("conv_id", "leaf", (-F.col("back")).alias("at"), F.length(head).alias("skip"),
                      F.length(escape(F.col("text"))).alias("length"),
                      F.concat(head, escape(F.col("text")), F.lit(END)).alias("turn"), (F.col("role") == "assistant").alias("lossy")))

@@ -1,14 +1,16 @@
 """Quality rules for documents, evaluated as a short-circuit cascade.
 
 Every rule is a boolean expression that is true for documents to reject. On a
-sample, each rule's running time and rejection rate are measured; the rules
-then run in order of rejections per second, and a document stops at the first
-one that rejects it. The order changes the running time, never the verdict.
+sample, each rule's work and rejections are added up; the rules then run in
+order of rejections per work, and a document stops at the first one that
+rejects it. The order changes the running time, never the verdict.
+
+Work is counted in characters read, not timed: on a sample, a timing is mostly
+that of starting a job, and would give another order each time.
 """
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +24,11 @@ SYMBOLS = r"[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` is true for documents that the rule throws out."""
+    """``rejects`` is true for documents that the rule throws out; ``passes`` tells how often it goes through a text."""
 
     name: str
     rejects: Column
+    passes: Column
 
 
 def word_chars(text: Column) -> Column:
@@ -75,37 +78,40 @@ def repeated_words(words: Column) -> Column:
 
 def base_rules(n_words: Column, n_repeat_words: Column) -> list[Rule]:
     """Too few words to judge, or more than half of the words in repeated windows."""
-    return [Rule("short", n_words < 50), Rule("repetitive", 100 * n_repeat_words > 50 * n_words)]
+    # Each word is hashed in three windows, and the windows may be sorted.
+    sorting = 4 + F.log2(F.greatest(n_words, F.lit(1)))
+    return [Rule("short", n_words < 50, F.lit(1)), Rule("repetitive", 100 * n_repeat_words > 50 * n_words, sorting)]
 
 
-def style_rules(text: Column, n_words: Column, n_symbols: Column) -> list[Rule]:
-    """Keyword lists and markup (a symbol for every tenth word), and texts mostly in capitals."""
+def style_rules(text: Column, words: Column, n_symbols: Column, n_dup_lines: Column) -> list[Rule]:
+    """What is no prose: a symbol for every tenth word, more capitals than small letters, most words
+    without a letter, or most lines repeated.
+    """
     t = F.coalesce(text, F.lit(""))
     capitals = F.length(t) - F.length(F.regexp_replace(t, r"\p{Lu}+", ""))
     small = F.length(t) - F.length(F.regexp_replace(t, r"\p{Ll}+", ""))
-    return [Rule("symbols", 10 * n_symbols > n_words), Rule("capitals", capitals > small)]
+    letterless = F.size(F.filter(words, lambda w: ~w.rlike(r"\p{L}")))
+    return [Rule("symbols", 10 * n_symbols > F.size(words), F.lit(2)), Rule("capitals", capitals > small, F.lit(2)),
+            Rule("letterless", 2 * letterless > F.size(words), F.lit(3)),
+            Rule("repeated lines", 2 * n_dup_lines > F.size(F.split(t, "\n")), F.lit(3))]
 
 
 def text_rules(text: Column) -> list[Rule]:
     """All rules as expressions over the text alone, so that a rule not reached costs nothing."""
     n = F.size(word_array(text))
-    repetitive = let(word_array(text), lambda w: 100 * repeated_words(w) > 50 * F.size(w))
-    return [Rule("short", n < 50), Rule("repetitive", repetitive), *style_rules(text, n, symbol_count(text))]
+    short, repetitive = base_rules(n, F.lit(0))
+    repeats = let(word_array(text), lambda w: 100 * repeated_words(w) > 50 * F.size(w))
+    return [short, Rule(repetitive.name, repeats, repetitive.passes), *style_rules(text, word_array(text), symbol_count(text), duplicate_lines(text))]
 
 
 def measured_order(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[str]:
-    """Names of ``rules`` by rejections per second on a random sample of about ``sample_rows`` documents."""
-    total = docs.count()
-    sample = docs.sample(min(1.0, sample_rows / max(total, 1)), seed=7).persist()
-    try:
-        sample.count()
-        rate = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-            rate[rule.name] = rejected / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
+    """Names of ``rules`` by rejections per work on the first ``sample_rows`` documents that Spark comes by.
+
+    Only as many parts of the input are read as hold that many. Equal rules keep their order.
+    """
+    chars = F.length(F.coalesce("text", F.lit(""))) + 1
+    seen = docs.select(*(F.struct(r.rejects.cast("int"), (chars * r.passes).cast("double")) for r in rules)).limit(sample_rows).collect()
+    rate = {r.name: sum(s[i][0] for s in seen) / max(sum(s[i][1] for s in seen), 1.0) for i, r in enumerate(rules)}
     return sorted(rate, key=lambda name: -rate[name])
 
 
@@ -134,12 +140,12 @@ def quality_report(docs: DataFrame) -> DataFrame:
     order = measured_order(docs.select("text"), text_rules(text))
     d = docs.select("doc_id", "text", word_array(text).alias("w"))
     d = d.select(
-        "doc_id", "text", F.size("w").cast("bigint").alias("n_words"),
+        "doc_id", "text", "w", F.size("w").cast("bigint").alias("n_words"),
         F.length(F.array_join("w", "")).cast("bigint").alias("word_chars"),
         symbol_count(text).alias("n_symbols"), duplicate_lines(text).alias("n_dup_lines"),
         repeated_words(F.col("w")).alias("n_repeat_words"))
     base = base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    rules = base + style_rules(text, F.col("n_words"), F.col("n_symbols"))
+    rules = base + style_rules(text, F.col("w"), F.col("n_symbols"), F.col("n_dup_lines"))
     return d.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     (base[0].rejects | base[1].rejects).alias("base_failed"),
                     first_rejection(rules, order).isNull().alias("kept"))

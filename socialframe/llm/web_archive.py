@@ -9,6 +9,9 @@ archive twice gives the same records.
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +30,19 @@ VERSION, BREAK = "WARC/1.1\r\n", "\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def unpacked(archive: bytes) -> bytes:
+    """The bytes of an archive that may be gzipped, as a whole or record by record; damaged ones end where the damage begins."""
+    if archive[:2] != b"\x1f\x8b":
+        return archive
+    parts, packed = [], gzip.GzipFile(fileobj=io.BytesIO(archive))
+    try:
+        while part := packed.read1(1 << 20):
+            parts.append(part)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        pass
+    return b"".join(parts)
+
+
 def arc_records(archive: bytes) -> Iterator[dict]:
     """Records of one archive; the version block itself is the first, with an URL of ``filedesc:``.
 
@@ -55,7 +71,10 @@ def arc_records(archive: bytes) -> Iterator[dict]:
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
-    """All records of ``archives``, a table with one archive in each ``content`` (as the binaryFile reader gives)."""
+    """All records of ``archives``, a table with one archive in each ``content`` (as the binaryFile reader gives).
+
+    Archives may be gzipped, as they usually are. Null and empty ones have no records.
+    """
     types = [("url", pa.string()), ("ip", pa.string()), ("date", pa.string()), ("mime", pa.string()),
              ("head", pa.binary()), ("payload", pa.binary()), ("truncated", pa.bool_())]
 
@@ -63,7 +82,7 @@ def read_arc(archives: DataFrame) -> DataFrame:
         for b in batches:
             for archive in b["content"]:
                 rows, size = [], 0
-                for r in arc_records(archive.as_py() or b""):
+                for r in arc_records(unpacked(archive.as_py() or b"")):
                     rows.append(r)
                     size += len(r["payload"])
                     if size > 4 << 20:

@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import collections
+import gzip
 import hashlib
 import math
 import random
@@ -73,6 +74,24 @@ def test_quality_cascade_keeps_prose_and_order_does_not_matter(spark):
         assert docs.where(quality.first_rejection(rules, order).isNull()).count() == 1
 
 
+def test_dear_quality_rules_run_last_unless_they_reject_more(spark):
+    good, numbers, lines = " ".join(f"word{i}" for i in range(90)), "12 3.4 " * 20 + " ".join(map(str, range(99))), "\n".join(f"a{i} b{i} c{i} d{i}" for i in range(20))
+    repeats = " ".join(f"w{i % 40}" for i in range(120))
+    rules = quality.text_rules(F.col("text"))
+    def order(*texts):
+        docs = spark.createDataFrame([(t,) for t in texts], "text string")
+        found = {quality.measured_order(docs.repartition(n), rules)[0] for n in (1, 3)}
+        assert len(found) == 1
+        return found.pop(), [r.text for r in quality.keep_good(docs).collect()]
+    assert order(good, "few words", repeats) == ("short", [good])
+    assert order(good, repeats, repeats) == ("repetitive", [good])
+    assert order(good, numbers) == ("letterless", [good])
+    assert order(lines + "\n" + good, lines + "\n" + lines + "\n" + lines)[1] == [lines + "\n" + good]
+    docs = spark.createDataFrame([(repeats,), ("few",)], "text string")
+    two = [quality.Rule("dear", F.length("text") > 0, F.lit(9)), quality.Rule("cheap", F.length("text") > 0, F.lit(1))]
+    assert quality.measured_order(docs, two) == ["cheap", "dear"]
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     rows = [(i, "w " * (i % 7 + 1), s) for i in range(3000) for s in [["a", "b", None, "tiny"][i % 3 if i % 50 else 3]]]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -112,6 +131,23 @@ def test_best_branches_of_a_reply_tree(spark):
     assert {r.leaf: [t.text for t in r.t] for r in made} == {5: ["1", "4", "5"], 3: ["1", "2", "3"]}
 
 
+def test_only_the_chosen_path_of_a_long_thread_is_written_out(spark, monkeypatch):
+    n, most = 300, []
+    keep = chat.saved
+    def counted(df, name):
+        table = keep(df, name)
+        most.append(table.count())
+        return table
+    monkeypatch.setattr(chat, "saved", counted)
+    # Each node of the thread has one side reply; that to node 200 makes the best mean.
+    rows = [(i, i - 1 if i else None, 1.0) for i in range(n)] + [(1000 + i, i, 900.0 if i == 200 else 0.5) for i in range(n - 1)]
+    tree = spark.createDataFrame([(1, a, p, "user", str(a), s) for a, p, s in rows],
+                                 "conv_id bigint, node_id bigint, parent_id bigint, role string, text string, score double")
+    made = chat.format_trees(tree).select("leaf", chat.read_turns(F.col("formatted")).alias("t")).collect()
+    assert [(r.leaf, [t.text for t in r.t]) for r in made] == [(1200, [*map(str, range(201)), "1200"])]
+    assert max(most) <= len(rows)
+
+
 def test_personal_data(spark, empty):
     cases = {
         "mail a.b+c@x-y.example.org now": ["email"], "a@b": [], "@x.org": [], "a@b.c@d.e": ["email"],
@@ -344,6 +380,11 @@ def test_arc_versions_and_warc_round_trip(spark, scratch):
         return b"\n".join(parts + [line[version] % len(b) + b for b in bodies])
     bodies = [http % 1 + body, http % 2 + b"\xff\x00\r\n", http % 3, http % 4 + body]
     archives = [archive(1, bodies[:2]), archive(2, bodies[2:]), b"", None, archive(1, bodies[:1])[:-5], b"no header"]
+    # The usual form: each record gzipped by itself. One archive is cut off within a record.
+    packed = [b"".join(gzip.compress(part + b"\n") for part in archives[1].split(b"\n", 3)), gzip.compress(archives[0])[:-9]]
+    assert list(web_archive.arc_records(web_archive.unpacked(packed[0]))) == list(web_archive.arc_records(archives[1] + b"\n"))
+    assert web_archive.unpacked(packed[1]) and archives[0].startswith(web_archive.unpacked(packed[1]))
+    archives[1] = packed[0]
     table = spark.createDataFrame([(a,) for a in archives], "content binary")
     records = web_archive.with_identity(web_archive.read_arc(table)).where("not truncated").withColumn(
         "page", F.regexp_extract(F.col("head").cast("string"), "X-Page-Id: ([0-9]+)", 1).try_cast("bigint"))
