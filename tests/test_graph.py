@@ -1,11 +1,15 @@
 """Distributed graph jobs against plain-Python versions, on the small data sets and a tiny graph."""
 
+import random
+from collections import Counter
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from socialframe import queries
-from socialframe.plans import network
+from socialframe.operators.overlap import meeting_counts
+from socialframe.plans import friends, network
 from socialframe import schemas
 from tests import brute
 
@@ -99,3 +103,21 @@ def test_two_step_paths_of_a_star_are_dealt_in_small_pairs_of_buckets(spark):
 
     adj = G.adjacency(spark.createDataFrame([(i, 1, i + 1, 1, "a") for i in range(1, 301)], schemas.FRIENDSHIPS))
     assert G.two_step_paths(adj, bucket_size=30).count() == 300 * 299
+
+
+def test_meetings_are_counted_without_exchanging_pairs(spark):
+    draw = random.Random(5)
+    asks = {(draw.randrange(40), draw.randrange(20)) for _ in range(200)} | {(a, 99) for a in range(40)}
+    lists = {(draw.randrange(20), draw.randrange(50)) for _ in range(200)} | {(99, b) for b in range(50)}
+    known = {(draw.randrange(40), draw.randrange(50)) for _ in range(100)}
+    want = Counter((a, b) for a, m in asks for other, b in lists if m == other and a != b and (a, b) not in known)
+    frame = lambda rows, names: spark.createDataFrame([(*r, 10 * r[names.index("b")]) if "n_b" in names else r for r in rows], names)
+    counts = meeting_counts(frame(asks, ["a", "m"]), frame(lists, ["m", "b", "n_b"]), frame(known, ["a", "b"]), task_rows=100, chunk_size=3)
+    assert sorted(tuple(r) for r in counts.select("a", "b", "n", "n_b").collect()) == sorted((a, b, n, 10 * b) for (a, b), n in want.items())
+
+
+def test_suggestions_exchange_friend_lists_only(spark):
+    edges = spark.createDataFrame([(i, i, i + 1, 1, "d") for i in range(50)], schemas.FRIENDSHIPS)
+    plan = friends.friend_of_friend_suggestions(edges)._jdf.queryExecution().executedPlan().toString()
+    # The upper part of the plan, down to where the lists are dealt out, makes, counts and ranks the pairs.
+    assert "Exchange" not in plan[:plan.index("Exchange shufflepartitionidpassthrough")]
