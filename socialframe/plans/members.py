@@ -141,16 +141,22 @@ def possible_duplicate_members(people: DataFrame, max_distance: int = 2) -> Data
                 part = b.slice(i, 200)
                 keys = [sorted(name_keys(n, max_distance)) for n in part["name"].to_pylist()]
                 row = pa.array([r for r, k in enumerate(keys) for _ in k], pa.int64())
-                yield pa.RecordBatch.from_arrays([part["country_code"].take(row), part["name"].take(row),
-                                                  pa.array([x for k in keys for x in k], pa.string())], ["country_code", "name", "key"])
+                yield pa.RecordBatch.from_arrays([part["id"].take(row), part["country_code"].take(row),
+                                                  pa.array([x for k in keys for x in k], pa.string())], ["id", "country_code", "key"])
 
     named = checkpointed(profiles(people, "name", "country_code").where("name is not null and country_code is not null")
                          .mapInArrow(compared, "person_id bigint, country_code int, name string"))
-    keys = (named.select("country_code", "name").distinct().mapInArrow(keyed, "country_code int, name string, key string")
-            .select("country_code", "name", F.xxhash64("country_code", "key").alias("key")))
-    pairs = (keys.join(keys.select("country_code", "key", F.col("name").alias("other")), ["country_code", "key"])
-             .where("name < other").select("country_code", "name", "other").distinct()
-             .withColumn("name_distance", F.levenshtein("name", "other", max_distance)).where("name_distance >= 0"))
+    # Each name of a country is known by its smallest member id, so its many keys go without the text.
+    names = checkpointed(named.groupBy("country_code", "name").agg(F.min("person_id").alias("id")))
+    keys = (names.mapInArrow(keyed, "id bigint, country_code int, key string")
+            .select("id", F.xxhash64("country_code", "key").alias("key")))
+    # Spark takes the keys for as small as the names and would broadcast them, but a name has hundreds.
+    met = (keys.hint("merge").join(keys.select("key", F.col("id").alias("other_id")).hint("merge"), "key")
+           .where("id < other_id").select("id", "other_id").distinct())
+    pairs = (met.join(names, "id").join(names.select(F.col("id").alias("other_id"), F.col("country_code").alias("other_code"),
+                                                     F.col("name").alias("other")), "other_id")
+             .where("country_code = other_code").withColumn("name_distance", F.levenshtein("name", "other", max_distance))
+             .where("name_distance >= 0").select("country_code", "name", "other", "name_distance"))
     near = (pairs.join(named, ["country_code", "name"]).withColumnRenamed("person_id", "x")
             .join(named.withColumnRenamed("name", "other"), ["country_code", "other"]).withColumnRenamed("person_id", "y")
             .select(F.least("x", "y").alias("person_a"), F.greatest("x", "y").alias("person_b"), "name_distance"))

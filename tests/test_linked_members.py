@@ -66,3 +66,9 @@ def test_similar_names(spark):
     for most in (0, 1, 2):
         want = sorted((i, j, d) for (i, a, c), (j, b, e) in combinations(kept, 2) if c == e and (d := distance(a, b)) <= most)
         assert sorted(map(tuple, members.possible_duplicate_members(frame, most).collect())) == want
+
+
+def test_keys_of_similar_names_are_never_broadcast(spark):
+    frame = spark.createDataFrame([(i, f"Invented Name {i}", "X", 1, "h") for i in range(30)], schemas.PEOPLE)
+    plan = members.possible_duplicate_members(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan
