@@ -72,3 +72,9 @@ def test_keys_of_similar_names_are_never_broadcast(spark):
     frame = spark.createDataFrame([(i, f"Invented Name {i}", "X", 1, "h") for i in range(30)], schemas.PEOPLE)
     plan = members.possible_duplicate_members(frame)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [key" in plan
+
+
+def test_overlapping_pages_exchange_visitor_lists_only(spark):
+    frame = spark.createDataFrame([(i, i % 5, i, "view", None) for i in range(30)], schemas.ACCESSES)
+    plan = pages.pages_also_visited(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Exchange shufflepartitionidpassthrough")]
