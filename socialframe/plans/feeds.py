@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialframe.functions.time import ts_literal
-from socialframe.operators.graph import adjacency
-from socialframe.operators.spread import spread_join
+from socialframe.operators.graph import adjacency, checkpointed
+from socialframe.operators.overlap import meeting_counts
 from socialframe.plans.sqlparts import ADJACENCY_CTE
 
 
@@ -36,17 +36,15 @@ FROM adj JOIN v ON v.by_who = adj.dst QUALIFY rank <= 20"""
 def page_suggestions_from_friends(friendships: DataFrame, accesses: DataFrame, k: int = 10) -> DataFrame:
     """For everyone with friends, the ``k`` pages that most friends visited and they themselves never did.
 
-    A very active member with many friends is spread over tasks, and friends are counted within each task
-    before the counts are exchanged. One's own page is never suggested.
+    Each task gets the page lists of the friends it needs and counts for its own members, so the pairs of
+    members and pages are never exchanged (``operators.overlap.meeting_counts``). One's own page is never suggested.
     """
-    visits = accesses.where("by_who is not null").select(F.col("by_who").alias("person_id"), "what_page").distinct()
-    friends = adjacency(friendships).select(F.col("src").alias("person_id"), F.col("dst").alias("friend_id"))
-    seen = spread_join(friends, visits.withColumnRenamed("person_id", "friend_id"), ["friend_id"])
-    counts = (seen.where("what_page <> person_id").groupBy("person_id", "what_page").agg(F.count(F.lit(1)).alias("friend_visitors"))
-              .join(visits, ["person_id", "what_page"], "left_anti"))
-    order = Window.partitionBy("person_id").orderBy(F.desc("friend_visitors"), "what_page")
+    visits = checkpointed(accesses.where("by_who is not null").select("by_who", "what_page").distinct())
+    friends = checkpointed(adjacency(friendships)).select(F.col("src").alias("a"), F.col("dst").alias("m"))
+    counts = meeting_counts(friends, visits.toDF("m", "b"), visits.toDF("a", "b"))
+    order = Window.partitionBy("group", "a").orderBy(F.desc("n"), "b")
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("person_id", "rank", F.col("what_page").alias("suggested_page"), "friend_visitors"))
+            .select(F.col("a").alias("person_id"), "rank", F.col("b").alias("suggested_page"), F.col("n").alias("friend_visitors")))
 
 
 PAGE_SUGGESTIONS_FROM_FRIENDS_SQL = f"""WITH {ADJACENCY_CTE},

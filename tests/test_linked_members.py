@@ -5,7 +5,7 @@ import unicodedata
 from itertools import combinations
 
 from socialframe import schemas
-from socialframe.plans import members, network, pages
+from socialframe.plans import feeds, members, network, pages
 from tests import brute
 
 
@@ -78,3 +78,10 @@ def test_overlapping_pages_exchange_visitor_lists_only(spark):
     frame = spark.createDataFrame([(i, i % 5, i, "view", None) for i in range(30)], schemas.ACCESSES)
     plan = pages.pages_also_visited(frame)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Exchange shufflepartitionidpassthrough")]
+
+
+def test_page_suggestions_exchange_page_lists_only(spark):
+    links = spark.createDataFrame([(i, i, i + 1, 1, "d") for i in range(30)], schemas.FRIENDSHIPS)
+    visits = spark.createDataFrame([(i, i % 5, i, "view", None) for i in range(30)], schemas.ACCESSES)
+    plan = feeds.page_suggestions_from_friends(links, visits)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Exchange shufflepartitionidpassthrough")]
