@@ -37,6 +37,22 @@ def test_visitors_who_meet(spark, min_pages):
     assert sorted(map(tuple, visitors.coordinated_visitors(frame, 6, min_pages).collect())) == want
 
 
+def test_candidates_are_not_followed_through_all_their_visits(spark, monkeypatch):
+    start, joined = dt.datetime(2025, 1, 1), []
+    visits = [(v, p, start + dt.timedelta(days=3 * v)) for v in range(40) for p in (1, 2)] + [(v, 3, start) for v in range(39)]
+    visits += [(v, 1000 + 50 * v + i, start) for v in range(40) for i in range(50)]
+    frame = spark.createDataFrame([(i, v, p, "view", t) for i, (v, p, t) in enumerate(visits)], schemas.ACCESSES)
+
+    def counted(*args):
+        rows = spread_join(*args)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(visitors, "spread_join", counted)
+    assert visitors.coordinated_visitors(frame, 6).collect() == []
+    assert 0 < sum(joined) < 10_000
+
+
 def test_report_does_not_depend_on_how_files_arrive(spark, scratch):
     at = dt.datetime(2025, 1, 1)
     people = spark.createDataFrame([(1, "A", "X", 1, "h"), (1, "B", None, 1, "h"), (2, None, "X", 1, "h")], schemas.PEOPLE)
