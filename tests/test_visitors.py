@@ -8,7 +8,7 @@ import pytest
 
 from socialframe import schemas
 from socialframe.operators.spread import spread_join
-from socialframe.plans import member_report, visitors
+from socialframe.plans import activity, member_report, visitors
 
 
 @pytest.mark.parametrize("task_rows", [3, 10**9])
@@ -82,3 +82,11 @@ def test_no_visits(spark):
     none = spark.createDataFrame([], schemas.ACCESSES)
     for analysis in (visitors.audience_growth, visitors.visitor_retention_cohorts, visitors.coordinated_visitors):
         assert analysis(none).count() == 0
+
+
+def test_daily_counts_never_multiply_visits(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(1, 1, 2, "view", at), (1, 1, 2, "view", at), (2, None, 3, "view", at), (3, None, None, "view", at + dt.timedelta(days=1)), (4, 1, 2, "view", None)]
+    counts = activity.daily_access_counts(spark.createDataFrame(rows, "access_id long, by_who long, what_page long, access_type string, access_time timestamp"))
+    assert sorted(map(tuple, counts.collect())) == [(at.date(), 3, 1, 2), (at.date() + dt.timedelta(days=1), 1, 0, 0)]
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
