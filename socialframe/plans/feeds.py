@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from socialframe.functions.time import ts_literal
 from socialframe.operators.graph import adjacency, checkpointed
 from socialframe.operators.overlap import meeting_counts
+from socialframe.operators.spread import dealt, parts_for
 from socialframe.plans.sqlparts import ADJACENCY_CTE
 
 
@@ -15,14 +16,15 @@ def friend_activity_feed(friendships: DataFrame, accesses: DataFrame, as_of, k:
     """Everyone's ``k`` latest visits by friends up to ``as_of``; equal times go by friend, page and type.
 
     No feed shows more than the ``k`` latest visits of one friend, so each visitor's log is cut to
-    these before it meets the friendships.
+    these before it meets the friendships. Each friendship makes up to ``2 * k`` rows, so the number of tasks goes by that.
     """
-    visits = accesses.where(F.col("by_who").isNotNull() & (F.col("access_time") <= ts_literal(as_of))).select(
-        F.col("by_who").alias("friend_id"), "what_page", "access_type", "access_time").distinct()
+    parts = max(parts_for(accesses), parts_for(friendships, max(1, 500_000 // k)))
+    visits = dealt(accesses.where(F.col("by_who").isNotNull() & (F.col("access_time") <= ts_literal(as_of))).select(
+        F.col("by_who").alias("friend_id"), "what_page", "access_type", "access_time"), parts, "friend_id").distinct()
     newest = [F.desc("access_time"), "friend_id", "what_page", F.asc_nulls_last("access_type")]
     top = lambda rows, who: rows.withColumn("rank", F.row_number().over(Window.partitionBy(who).orderBy(*newest))).where(F.col("rank") <= k)
     friends = adjacency(friendships).select(F.col("src").alias("person_id"), F.col("dst").alias("friend_id"))
-    feed = friends.join(top(visits, "friend_id").drop("rank"), "friend_id")
+    feed = dealt(friends, parts, "friend_id").join(top(visits, "friend_id").drop("rank"), "friend_id")
     return top(feed, "person_id").select("person_id", "rank", "friend_id", "what_page", "access_type", "access_time")
 
 
