@@ -15,6 +15,7 @@ from socialframe.operators import graph as G
 from socialframe.operators.overlap import meeting_counts
 from socialframe.operators.profiles import profiles, with_zero
 from socialframe.operators.relational import anti_join, count_by, left_join_counts
+from socialframe.operators.spread import dealt, parts_for
 from socialframe.plans.sqlparts import ADJACENCY_CTE, DEGREES_CTE, PROFILES_CTE
 
 
@@ -163,12 +164,13 @@ def visits_between_friends(friendships: DataFrame, accesses: DataFrame) -> DataF
     The log is reduced to (visitor, page, n) before it meets the friend
     pairs, and the join key is the pair itself, so popular pages cannot skew it.
     """
-    pairs = (accesses.where(F.col("by_who").isNotNull())
+    parts = parts_for(accesses)
+    pairs = (dealt(accesses.where(F.col("by_who").isNotNull()).select("by_who", "what_page"), parts, "by_who", "what_page")
              .groupBy("by_who", "what_page").agg(F.count(F.lit(1)).alias("n")))
     friends = G.adjacency(friendships).select(F.col("src").alias("by_who"),
                                               F.col("dst").alias("what_page"),
                                               F.lit(True).alias("_f"))
-    flagged = pairs.join(friends, ["by_who", "what_page"], "left")
+    flagged = pairs.join(dealt(friends, parts, "by_who", "what_page"), ["by_who", "what_page"], "left")
     return flagged.groupBy("by_who").agg(
         F.coalesce(F.sum(F.when(F.col("_f"), F.col("n"))), F.lit(0)).cast("bigint").alias("to_friends"),
         F.coalesce(F.sum(F.when(F.col("_f").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("to_others"))

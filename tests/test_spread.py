@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from socialframe.plans import activity, feeds
+from socialframe.plans import activity, feeds, friends
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +20,9 @@ def large(spark):
 @pytest.mark.parametrize("analysis, tables, parts", [
     (activity.visit_sessions, ["accesses"], 9),
     (activity.country_visit_matrix, ["people", "accesses"], 9),
+    (friends.visits_between_friends, ["friendships", "accesses"], 9),
     (lambda *t: feeds.friend_activity_feed(*t, as_of="2025-07-01 00:00:00", k=20), ["friendships", "accesses"], 360),
-], ids=["visit_sessions", "country_visit_matrix", "friend_activity_feed"])
+], ids=["visit_sessions", "country_visit_matrix", "visits_between_friends", "friend_activity_feed"])
 def test_tasks_grow_in_number_not_in_size(large, analysis, tables, parts):
     plan = analysis(*(large[t] for t in tables))._jdf.queryExecution().executedPlan().toString()
     assert f", {parts}), REPARTITION_BY_NUM" in plan
