@@ -121,3 +121,10 @@ def test_ingest_and_strip_header_jobs(spark, scratch):
     assert jobs.main(["strip-headers", "--landing", root, "--out", f"{scratch}/stripped"], spark=spark) == 0
     kept = spark.read.text(f"{scratch}/stripped").count()
     assert kept == len(LINES) - 4
+
+
+def test_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("incoming/accesses/2025-01-01/a.csv", 1, "1,2,3,x,2025-01-01 00:00:00")],
+                                  "file_name string, line_no bigint, line string")
+    plan = ingest.ingest_access_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
