@@ -1,9 +1,13 @@
 """Tables of any size are dealt to tasks of bounded size."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
+from socialframe import queries
 from socialframe.plans import activity, feeds, friends
+from socialframe.streaming import tables
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +30,14 @@ def large(spark):
 def test_tasks_grow_in_number_not_in_size(large, analysis, tables, parts):
     plan = analysis(*(large[t] for t in tables))._jdf.queryExecution().executedPlan().toString()
     assert f", {parts}), REPARTITION_BY_NUM" in plan
+
+
+def test_newest_rows_of_a_stream_table_are_dealt(large):
+    rows = large["accesses"].select("what_page", F.col("by_who").alias("visits"), F.lit(0).alias("batch_id"))
+    plan = tables._newest(rows, ["what_page"], ["visits"])._jdf.queryExecution().executedPlan().toString()
+    assert ", 9), REPARTITION_BY_NUM" in plan
+
+
+def test_state_partitions_grow_with_the_log(spark, large, monkeypatch):
+    monkeypatch.setattr(queries, "load", lambda *_: SimpleNamespace(accesses=large["accesses"]))
+    assert queries._state_partitions(spark, "") == 9
