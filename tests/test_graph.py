@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from socialframe import queries
+from socialframe.operators import ranking
 from socialframe.operators.overlap import meeting_counts
 from socialframe.plans import friends, network
 from socialframe import schemas
@@ -55,6 +56,18 @@ def test_pagerank(spark, data_dir):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_passes_on_only_changes(spark, monkeypatch):
+    passed, received = [], ranking._received
+    monkeypatch.setattr(ranking, "_received", lambda met, *args: passed.append(met.count()) or received(met, *args))
+    # a ring with chords, a far faster ring of two, and 50 pages that pass nothing on; one edge is repeated
+    weighted = [(i, (i + s) % 20, 1.0) for i in range(20) for s in (1, 7)] + [(100, 101, 1.0), (101, 100, 1.0)] \
+        + [(i % 5, 200 + i, 2.0) for i in range(50)] + [(0, 1, 1.0)]
+    got = dict(ranking.pagerank(spark.createDataFrame(weighted, "u bigint, v bigint, w double")).collect())
+    want = brute.pagerank(weighted)
+    assert set(got) == set(want) and max(abs(got[k] - want[k]) / want[k] for k in want) < 1e-4
+    assert passed[0] == 43 and passed[-2] < 43 and passed[-1] == len(weighted)
+
+
 def test_tiny_graph_edge_cases(spark):
     # two components, a self-loop-only node (9), repeats in both orientations
     rows = [(1, 1, 2, 1, "a"), (2, 2, 1, 2, "a"), (3, 2, 3, 3, "a"), (4, 5, 6, 4, "a"), (5, 9, 9, 5, "a"),
