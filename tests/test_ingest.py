@@ -7,6 +7,7 @@ import pytest
 
 from socialframe import schemas
 from socialframe.plans import ingest
+from socialframe.sources import rawtext
 from socialframe.sources.rawtext import read_lines
 
 P = "incoming/people/2025-01-01/a.csv"
@@ -128,3 +129,11 @@ def test_lines_are_split_once(spark):
                                   "file_name string, line_no bigint, line string")
     plan = ingest.ingest_access_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all(") == 1
+
+
+def test_counting_read_rows_parses_no_times(spark, scratch):
+    # lines made up for the test, one with a line break in quotes
+    spark.createDataFrame([("1,2,3,view,2025-01-01 00:00:00",), ('4,,6,"a\nb",',), ("not,a,record",)], "line string").write.text(f"{scratch}/log")
+    counted = rawtext.read_feed(spark, f"{scratch}/log", "accesses").groupBy().count()
+    assert "make_timestamp" not in counted._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert counted.first()[0] == 2
